@@ -16,10 +16,15 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder; raises when none is configured.
+
+    The configured root (``spark.checkpoint.dir``) is preferred over the
+    per-application sub-folder Spark creates in it, so that saved models
+    outlive the application that fitted them.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir (or call "
