@@ -96,3 +96,25 @@ SELECT line_id, u_average_stars + b_stars - 3.7 AS raw_score,
             ELSE u_average_stars + b_stars - 3.7 END AS clamped
 FROM e
 """
+
+MISSING_PROFILES_SQL = """
+WITH t AS (
+  SELECT DISTINCT review_id, user_id, business_id FROM reviews
+  WHERE stars IS NOT NULL AND NOT isnan(stars) AND stars >= 1 AND stars <= 5
+),
+uu AS (
+  SELECT id, sum(nt) AS n_training, sum(nv) AS n_validation FROM (
+    SELECT user_id AS id, 1 AS nt, 0 AS nv FROM t
+    UNION ALL SELECT user_id, 0, 1 FROM holdout_pairs) GROUP BY id
+),
+bb AS (
+  SELECT id, sum(nt) AS n_training, sum(nv) AS n_validation FROM (
+    SELECT business_id AS id, 1 AS nt, 0 AS nv FROM t
+    UNION ALL SELECT business_id, 0, 1 FROM holdout_pairs) GROUP BY id
+)
+SELECT 'user' AS kind, id, n_training, n_validation FROM uu
+WHERE id NOT IN (SELECT user_id FROM user_profiles)
+UNION ALL
+SELECT 'business', id, n_training, n_validation FROM bb
+WHERE id NOT IN (SELECT business_id FROM business_profiles)
+"""

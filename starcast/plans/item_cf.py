@@ -188,7 +188,10 @@ if __name__ == "__main__":
 # names) stating what the item-based queries return.  It follows the textbook
 # definitions directly: window-ranked latest ratings, floating-point
 # deviations from avg(DISTINCT stars), a full join of co-raters per needed
-# pair.  The test suite compares the Spark plans above with it.
+# pair.  Plain floating point leaves noise of about 1e-17 where a weight is
+# exactly zero, so positivity is judged on the weight rounded to 9 decimals,
+# as ranking is; the Spark plans compute those sums exactly.  The test suite
+# compares the Spark plans above with it.
 
 _TRAINING_CTES = """
 v AS (
@@ -209,7 +212,18 @@ p AS (SELECT DISTINCT user_id, business_id FROM holdout_pairs)
 """
 
 
-def _cf_predictions_sql(means: str, k: int, both_new: float) -> str:
+def _cf_ctes(means: str, k: int, both_new: float, exclude_self: bool = False, vote: bool = False) -> str:
+    """CTE chain from the tables to ``pred`` (route and prediction per distinct pair)."""
+    self_filter = "WHERE h.business_id <> w.business_id" if exclude_self else ""
+    if vote:
+        adjusted = """
+  SELECT business_id, neighbor_id, n_co, mu_i, mu_j,
+         sxy + greatest(0, 50 - n_co) * (3.7 - mu_i) * (3.7 - mu_j) AS sxy,
+         sxx + greatest(0, 50 - n_co) * (3.7 - mu_i) * (3.7 - mu_i) AS sxx,
+         syy + greatest(0, 50 - n_co) * (3.7 - mu_j) * (3.7 - mu_j) AS syy
+  FROM mom0"""
+    else:
+        adjusted = "SELECT * FROM mom0"
     return f"""
 WITH {_TRAINING_CTES},
 warm AS (
@@ -218,11 +232,12 @@ warm AS (
 ),
 cand AS (
   SELECT w.user_id, w.business_id, h.business_id AS neighbor_id, h.stars AS neighbor_rating
-  FROM warm w JOIN r h ON h.user_id = w.user_id
+  FROM warm w JOIN r h ON h.user_id = w.user_id {self_filter}
 ),
 need AS (SELECT DISTINCT business_id, neighbor_id FROM cand),
-mom AS (
-  SELECT n.business_id, n.neighbor_id,
+mom0 AS (
+  SELECT n.business_id, n.neighbor_id, count(*) AS n_co,
+         any_value(mi.mu) AS mu_i, any_value(mj.mu) AS mu_j,
          sum((a.stars - mi.mu) * (b.stars - mj.mu)) AS sxy,
          sum((a.stars - mi.mu) * (a.stars - mi.mu)) AS sxx,
          sum((b.stars - mj.mu) * (b.stars - mj.mu)) AS syy
@@ -233,12 +248,16 @@ mom AS (
   JOIN {means} mj ON mj.business_id = n.neighbor_id
   GROUP BY n.business_id, n.neighbor_id
 ),
+mom AS ({adjusted}),
 wt AS (
   SELECT c.*,
-    CASE WHEN c.business_id = c.neighbor_id THEN 1.0
-         WHEN m.sxy IS NULL THEN least(mi.mu, mj.mu) / greatest(mi.mu, mj.mu)
+    CASE WHEN m.n_co IS NULL THEN least(mi.mu, mj.mu) / greatest(mi.mu, mj.mu)
+         WHEN c.business_id = c.neighbor_id THEN 1.0
          WHEN m.sxx = 0 OR m.syy = 0 THEN 1.0
-         ELSE m.sxy / (sqrt(m.sxx) * sqrt(m.syy)) END AS weight
+         ELSE m.sxy / (sqrt(m.sxx) * sqrt(m.syy)) END AS weight,
+    CASE WHEN m.n_co IS NULL THEN 'mean_ratio'
+         WHEN m.sxx = 0 OR m.syy = 0 THEN 'zero_norm'
+         ELSE 'pearson' END AS kind
   FROM cand c
   LEFT JOIN mom m ON m.business_id = c.business_id AND m.neighbor_id = c.neighbor_id
   JOIN {means} mi ON mi.business_id = c.business_id
@@ -251,28 +270,119 @@ ranked AS (
 ),
 sc AS (
   SELECT user_id, business_id,
-         sum(CASE WHEN weight > 0 THEN weight * neighbor_rating END) AS num,
-         sum(CASE WHEN weight > 0 THEN weight END) AS den
+         count(CASE WHEN round(weight, 9) > 0 THEN 1 END) AS n_positive,
+         sum(CASE WHEN round(weight, 9) > 0 THEN weight * neighbor_rating END) AS num,
+         sum(CASE WHEN round(weight, 9) > 0 THEN weight END) AS den
   FROM ranked WHERE rk <= {k} GROUP BY user_id, business_id
+),
+routed AS (
+  SELECT p.user_id, p.business_id,
+    CASE WHEN p.user_id IN (SELECT user_id FROM r) AND p.business_id IN (SELECT business_id FROM r)
+           THEN 'warm'
+         WHEN p.user_id IN (SELECT user_id FROM r) THEN 'new_business'
+         WHEN p.business_id IN (SELECT business_id FROM r) THEN 'new_user'
+         ELSE 'both_new' END AS route
+  FROM p
+),
+pred AS (
+  SELECT q.user_id, q.business_id, q.route,
+    CASE WHEN q.route = 'warm' THEN
+           CASE WHEN sc.den IS NULL THEN 3.0 ELSE greatest(1.0, least(5.0, sc.num / sc.den)) END
+         WHEN q.route = 'new_business' THEN um.mu
+         WHEN q.route = 'new_user' THEN dm.mu
+         ELSE {both_new} END AS prediction
+  FROM routed q
+  LEFT JOIN sc ON sc.user_id = q.user_id AND sc.business_id = q.business_id
+  LEFT JOIN um ON um.user_id = q.user_id
+  LEFT JOIN dm ON dm.business_id = q.business_id
+),
+lab AS (
+  SELECT user_id, business_id, arg_max(stars, line_id) AS label
+  FROM holdout_pairs WHERE stars IS NOT NULL GROUP BY user_id, business_id
 )
-SELECT p.user_id, p.business_id,
-  CASE WHEN w.user_id IS NOT NULL THEN
-         CASE WHEN sc.den IS NULL THEN 3.0 ELSE greatest(1.0, least(5.0, sc.num / sc.den)) END
-       WHEN um.mu IS NOT NULL THEN um.mu
-       WHEN dm.mu IS NOT NULL THEN dm.mu
-       ELSE {both_new} END AS prediction
-FROM p
-LEFT JOIN warm w ON w.user_id = p.user_id AND w.business_id = p.business_id
-LEFT JOIN sc ON sc.user_id = p.user_id AND sc.business_id = p.business_id
-LEFT JOIN um ON um.user_id = p.user_id
-LEFT JOIN dm ON dm.business_id = p.business_id
 """
 
 
+def _cf_predictions_sql(means: str, k: int, both_new: float, **kw) -> str:
+    return _cf_ctes(means, k, both_new, **kw) + "SELECT user_id, business_id, prediction FROM pred"
+
+
+_ITEM = _cf_ctes("dm", 50, 2.5)
+_HYBRID = _cf_ctes("am", 25, 3.0)
+
 ITEM_CF_PREDICTIONS_SQL = _cf_predictions_sql("dm", 50, 2.5)
 
 HYBRID_CF_PREDICTIONS_SQL = _cf_predictions_sql("am", 25, 3.0)
 
+ITEM_CF_DEFAULT_VOTING_SQL = _cf_predictions_sql("dm", 50, 2.5, vote=True)
+
+ITEM_CF_EXCLUDE_SELF_SQL = _cf_predictions_sql("dm", 50, 2.5, exclude_self=True)
+
+ITEM_CF_RMSE_SQL = _ITEM + """
+SELECT sqrt(avg((prediction - label) ^ 2)) AS rmse, count(*) AS n
+FROM pred JOIN lab USING (user_id, business_id)
+"""
+
+RMSE_BY_ROUTE_SQL = _ITEM + """
+SELECT route, count(*) AS n, sqrt(avg((prediction - label) ^ 2)) AS rmse
+FROM pred JOIN lab USING (user_id, business_id) GROUP BY route
+"""
+
+PREDICTION_ERRORS_SQL = _ITEM + """
+SELECT h.line_id, h.user_id, h.business_id, h.stars, pred.prediction,
+       abs(pred.prediction - h.stars) AS abs_error
+FROM holdout_pairs h JOIN pred USING (user_id, business_id)
+WHERE h.stars IS NOT NULL
+"""
+
+COLD_START_FILL_SQL = _ITEM + """
+SELECT user_id, business_id, route, prediction FROM pred WHERE route <> 'warm'
+"""
+
+ROUTE_COUNTS_SQL = _ITEM + """
+SELECT q.route, count(DISTINCT (q.user_id, q.business_id)) AS n_pairs, count(*) AS n_lines
+FROM routed q JOIN holdout_pairs h USING (user_id, business_id) GROUP BY q.route
+"""
+
+KNOWN_BUSINESS_PAIRS_SQL = _ITEM + """
+SELECT user_id, business_id FROM p WHERE business_id IN (SELECT business_id FROM r)
+"""
+
+HOLDOUT_PAIRS_IN_TRAINING_SQL = _ITEM + """
+SELECT p.user_id, p.business_id, r.stars AS train_stars FROM p JOIN r USING (user_id, business_id)
+"""
+
+CANDIDATE_NEIGHBORS_SQL = _ITEM + "SELECT * FROM cand"
+
+NEIGHBOR_WEIGHTS_ITEM_SQL = _ITEM + """
+SELECT user_id, business_id, neighbor_id, weight, neighbor_rating, kind FROM wt
+"""
+
+NEIGHBOR_WEIGHTS_HYBRID_SQL = _HYBRID + """
+SELECT user_id, business_id, neighbor_id, weight, neighbor_rating, kind FROM wt
+"""
+
+NEIGHBOR_WEIGHT_CASE_COUNTS_SQL = _ITEM + """
+SELECT kind, count(*) AS n_weights, count(CASE WHEN round(weight, 9) > 0 THEN 1 END) AS n_positive
+FROM wt GROUP BY kind
+"""
+
+TOP_NEIGHBORS_50_SQL = _ITEM + """
+SELECT user_id, business_id, neighbor_id, rk AS rank, weight, neighbor_rating
+FROM ranked WHERE rk <= 50
+"""
+
+TOP_NEIGHBORS_25_SQL = _HYBRID + """
+SELECT user_id, business_id, neighbor_id, rk AS rank, weight, neighbor_rating
+FROM ranked WHERE rk <= 25
+"""
+
+WEIGHTED_RATING_SCORES_SQL = _ITEM + """
+SELECT user_id, business_id, n_positive,
+       CASE WHEN n_positive = 0 THEN 3.0 ELSE greatest(1.0, least(5.0, num / den)) END AS score
+FROM sc
+"""
+
 GLOBAL_MEAN_RMSE_SQL = """
 WITH t AS (
   SELECT DISTINCT review_id, stars FROM reviews

@@ -42,6 +42,24 @@ CASES = [
     (item_cf.global_mean_rmse, item_cf.GLOBAL_MEAN_RMSE_SQL),
     (item_cf.validation_labels, item_cf.VALIDATION_LABELS_SQL),
     (item_cf.cold_start_routes, item_cf.COLD_START_ROUTES_SQL),
+    (item_cf.item_cf_default_voting, item_cf.ITEM_CF_DEFAULT_VOTING_SQL),
+    (item_cf.item_cf_exclude_self, item_cf.ITEM_CF_EXCLUDE_SELF_SQL),
+    (item_cf.item_cf_rmse, item_cf.ITEM_CF_RMSE_SQL),
+    (item_cf.rmse_by_route, item_cf.RMSE_BY_ROUTE_SQL),
+    (item_cf.prediction_errors, item_cf.PREDICTION_ERRORS_SQL),
+    (item_cf.cold_start_fill, item_cf.COLD_START_FILL_SQL),
+    (item_cf.route_counts, item_cf.ROUTE_COUNTS_SQL),
+    (item_cf.known_business_pairs, item_cf.KNOWN_BUSINESS_PAIRS_SQL),
+    (item_cf.holdout_pairs_in_training, item_cf.HOLDOUT_PAIRS_IN_TRAINING_SQL),
+    (item_cf.candidate_neighbors, item_cf.CANDIDATE_NEIGHBORS_SQL),
+    (item_cf.neighbor_weights_item, item_cf.NEIGHBOR_WEIGHTS_ITEM_SQL),
+    (item_cf.neighbor_weights_hybrid, item_cf.NEIGHBOR_WEIGHTS_HYBRID_SQL),
+    (item_cf.neighbor_weight_case_counts, item_cf.NEIGHBOR_WEIGHT_CASE_COUNTS_SQL),
+    (item_cf.top_neighbors_50, item_cf.TOP_NEIGHBORS_50_SQL),
+    (item_cf.top_neighbors_25, item_cf.TOP_NEIGHBORS_25_SQL),
+    (item_cf.weighted_rating_scores, item_cf.WEIGHTED_RATING_SCORES_SQL),
+    (ingest.upsert_rating_uploads, ingest.UPSERT_RATING_UPLOADS_SQL),
+    (features.missing_profiles, features.MISSING_PROFILES_SQL),
     (features.enrich_pairs, features.ENRICH_PAIRS_SQL),
     (features.clamp_scores, features.CLAMP_SCORES_SQL),
 ]
