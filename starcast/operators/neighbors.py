@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,11 @@ from starcast.operators import similarity as sim
 
 PAIR = ["user_id", "business_id"]
 
+# Largest number of needed (target, neighbour) pairs that is broadcast to
+# filter co-rating rows before aggregation; above it the plan shuffles.
+# At about 100 bytes per pair this bounds the broadcast near 100 MB.
+BROADCAST_PAIRS_MAX = 1_000_000
+
 
 @dataclass(frozen=True)
 class CFSettings:
@@ -71,24 +77,59 @@ class RatingIndex:
     """The training-side tables every CF step reads, derived from raw reviews.
 
     ``valid`` keeps redelivered copies (the statistics below are insensitive
-    to identical copies), ``latest`` is R.  Re-using these DataFrame objects
-    lets Spark reuse their shuffles within one query plan.
+    to identical copies), ``latest`` is R; ``user_stats`` and
+    ``business_stats`` hold count and total of the distinct star values.
+
+    A CF plan reads R and the statistics in several branches, each with its
+    own column pruning, so Spark cannot reuse their shuffles; without
+    persistence every branch would scan and aggregate the reviews again.
+    ``persist`` (the default) keeps the three tables in executor memory and
+    local disk the first time they are computed; ``unpersist`` releases them.
     """
 
-    def __init__(self, reviews: DataFrame):
+    def __init__(self, reviews: DataFrame, persist: bool = True):
         self.valid = rt.valid_rating_rows(reviews).select(
             "review_id", "user_id", "business_id", "stars", "review_date", "loaded_at"
         )
         self.latest = rt.latest_ratings(self.valid)
         self.user_stats = rt.user_distinct_stats(self.valid)
         self.business_stats = rt.business_distinct_stats(self.valid)
+        self._all_rater_stats = None
+        self._held: list[DataFrame] = []
+        if persist:
+            self.persist()
+
+    def persist(self) -> "RatingIndex":
+        level = StorageLevel.MEMORY_AND_DISK
+        self.latest = self.latest.persist(level)
+        self.user_stats = self.user_stats.persist(level)
+        self.business_stats = self.business_stats.persist(level)
+        return self
+
+    def unpersist(self) -> None:
+        held = [self.latest, self.user_stats, self.business_stats, self._all_rater_stats]
+        for df in held + self._held:
+            if df is not None:
+                df.unpersist()
+        self._held = []
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate of this index's jobs; released by ``unpersist``."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(df)
+        return df
 
     def centring_stats(self, mean_mode: str) -> DataFrame:
         if mean_mode == "distinct":
             return self.business_stats.select(
                 "business_id", F.col("n_values").alias("cnt"), "total"
             )
-        return sim.centring_stats(self.valid, self.latest, mean_mode)
+        if self._all_rater_stats is None:
+            stats = sim.centring_stats(self.valid, self.latest, mean_mode)
+            if self.latest.storageLevel.useMemory or self.latest.storageLevel.useDisk:
+                stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+            self._all_rater_stats = stats
+        return self._all_rater_stats
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -172,12 +213,16 @@ def pair_weights(needed: DataFrame, index: RatingIndex, settings: CFSettings) ->
     paired with itself included, whose weight is 1), ``mean_ratio`` for pairs
     without.
     """
-    scale = 10.0 if settings.default_vote is not None else 1.0
+    voting = settings.default_vote is not None
+    scale = 10.0 if voting else 1.0
     stats = index.centring_stats(settings.mean_mode)
+    small = _fits_broadcast(needed)
     targets = needed.select("business_id").distinct()
     others = needed.where(F.col("business_id") != F.col("neighbor_id"))
-    sums = sim.target_pair_sums(index.latest, stats, targets, others, scale)
-    if settings.default_vote is not None:
+    sums = sim.target_pair_sums(
+        index.latest, stats, targets, others, scale, keep_stats=voting, broadcast_needed=small
+    )
+    if voting:
         sums = sim.with_default_votes(sums, settings.default_vote, settings.vote_overlap, scale)
     sums = sums.select("business_id", "neighbor_id", "n_co", "sxy_s", "sxx_s", "syy_s")
 
@@ -227,13 +272,24 @@ def pair_weights(needed: DataFrame, index: RatingIndex, settings: CFSettings) ->
     return weighted.select("business_id", "neighbor_id", weight.alias("weight"), kind.alias("kind"))
 
 
+def _fits_broadcast(pairs: DataFrame) -> bool:
+    """Whether a persisted pair table is small enough to broadcast (counted, not estimated)."""
+    return pairs.count() <= BROADCAST_PAIRS_MAX
+
+
 def neighbor_weights(
     warm: DataFrame, index: RatingIndex, settings: CFSettings
 ) -> DataFrame:
-    """Every candidate neighbour of every warm pair with its weight and case."""
+    """Every candidate neighbour of every warm pair with its weight and case.
+
+    The distinct needed pairs are persisted and counted: that count decides
+    whether they (and their weights) are broadcast or shuffled.
+    """
     cands = candidate_neighbors(warm, index.latest, settings.exclude_self)
-    needed = cands.select("business_id", "neighbor_id").distinct()
+    needed = index.hold(cands.select("business_id", "neighbor_id").distinct())
     weights = pair_weights(needed, index, settings)
+    if _fits_broadcast(needed):
+        weights = F.broadcast(weights)
     return cands.join(weights, ["business_id", "neighbor_id"]).select(
         "user_id", "business_id", "neighbor_id", "weight", "neighbor_rating", "kind"
     )
@@ -273,17 +329,21 @@ def weighted_rating_scores(top: DataFrame, no_neighbor_score: float = 3.0) -> Da
     return agg.select(*PAIR, "n_positive", score.alias("score"))
 
 
-def warm_scores(pairs: DataFrame, index: RatingIndex, settings: CFSettings) -> DataFrame:
-    """user_id, business_id, n_positive, score for the warm pairs of ``pairs``."""
-    warm = warm_pairs(pairs, index)
+def warm_scores(warm: DataFrame, index: RatingIndex, settings: CFSettings) -> DataFrame:
+    """user_id, business_id, n_positive, score for warm pairs (user_id, business_id)."""
     weighted = neighbor_weights(warm, index, settings)
     return weighted_rating_scores(top_neighbors(weighted, settings.k), settings.no_neighbor_score)
 
 
 def predict_with_routes(pairs: DataFrame, index: RatingIndex, settings: CFSettings) -> DataFrame:
-    """One prediction per distinct pair, with its route."""
+    """One prediction per distinct pair, with its route.
+
+    The routed pairs are computed once; the warm ones feed the neighbour
+    weighting and the scores are joined back onto all of them.
+    """
     routed = route_pairs(pairs, index)
-    scores = warm_scores(pairs, index, settings).select(*PAIR, "score")
+    warm = routed.where(F.col("route") == "warm").select(*PAIR)
+    scores = warm_scores(warm, index, settings).select(*PAIR, "score")
     joined = routed.join(scores, PAIR, "left")
     prediction = F.when(
         F.col("route") == "warm", F.coalesce(F.col("score"), F.lit(settings.no_neighbor_score))

@@ -81,30 +81,39 @@ def co_rater_counts(latest: DataFrame) -> DataFrame:
     )
 
 
-def _moment_sums(left: DataFrame, right: DataFrame, pair_filter) -> DataFrame:
+def _moment_sums(
+    left: DataFrame,
+    right: DataFrame,
+    pair_filter,
+    keep_stats: bool = True,
+    only: DataFrame | None = None,
+) -> DataFrame:
     """Join centred ratings on user and sum the co-rating moments per pair.
 
     The aggregate runs right after the join in the same stage, so the map-side
     partial aggregate collapses co-rating rows before anything is shuffled.
+    ``keep_stats`` carries each business's (cnt, total) along as grouping
+    keys (needed to undo the scaling or to pad with default votes).
+    ``only``, a size-checked table of pairs, is broadcast and filters the
+    co-rating rows before they are aggregated.
     """
-    l = left.select(
-        "user_id",
-        "business_id",
-        F.col("cnt").alias("cnt_i"),
-        F.col("total").alias("total_i"),
-        F.col("d").alias("d_i"),
-    )
+
+    def stat_cols(side: str) -> list:
+        if not keep_stats:
+            return []
+        return [F.col("cnt").alias(f"cnt_{side}"), F.col("total").alias(f"total_{side}")]
+
+    l = left.select("user_id", "business_id", *stat_cols("i"), F.col("d").alias("d_i"))
     r = right.select(
-        "user_id",
-        F.col("business_id").alias("neighbor_id"),
-        F.col("cnt").alias("cnt_j"),
-        F.col("total").alias("total_j"),
-        F.col("d").alias("d_j"),
+        "user_id", F.col("business_id").alias("neighbor_id"), *stat_cols("j"), F.col("d").alias("d_j")
     )
     joined = l.join(r, "user_id").where(pair_filter)
-    return joined.groupBy(
-        "business_id", "neighbor_id", "cnt_i", "total_i", "cnt_j", "total_j"
-    ).agg(
+    if only is not None:
+        joined = joined.join(F.broadcast(only), ["business_id", "neighbor_id"], "left_semi")
+    keys = ["business_id", "neighbor_id"]
+    if keep_stats:
+        keys += ["cnt_i", "total_i", "cnt_j", "total_j"]
+    return joined.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_co"),
         F.sum(F.col("d_i") * F.col("d_j")).alias("sxy_s"),
         F.sum(F.col("d_i") * F.col("d_i")).alias("sxx_s"),
@@ -124,18 +133,25 @@ def target_pair_sums(
     targets: DataFrame,
     needed: DataFrame,
     scale: float = 1.0,
+    keep_stats: bool = True,
+    broadcast_needed: bool = False,
 ) -> DataFrame:
     """Scaled moment sums for the directed pairs (target i, neighbour j != i) in ``needed``.
 
     Only ratings of target businesses enter the left side of the self-join,
     so the work is sum over users of (targets they rated) x (their history)
-    instead of the full square of every history.  The sums are aggregated
-    before they are matched to ``needed``, which keeps the partial aggregate
-    ahead of the shuffle.
+    instead of the full square of every history.  When the caller has checked
+    that ``needed`` is small enough to broadcast, co-rating rows are filtered
+    to the needed pairs before aggregating; otherwise the sums are aggregated
+    first (partial aggregation ahead of the shuffle) and then matched to
+    ``needed`` with a shuffle join.
     """
     centred = centred_ratings(latest, stats, scale)
     left = centred.join(targets.select("business_id").distinct(), "business_id", "left_semi")
-    sums = _moment_sums(left, centred, F.col("business_id") != F.col("neighbor_id"))
+    not_self = F.col("business_id") != F.col("neighbor_id")
+    if broadcast_needed:
+        return _moment_sums(left, centred, not_self, keep_stats, only=needed)
+    sums = _moment_sums(left, centred, not_self, keep_stats)
     return sums.join(needed, ["business_id", "neighbor_id"], "left_semi")
 
 
