@@ -79,3 +79,12 @@ def test_query_matches_reference_sql(spark, folder, query, sql):
     expected = duck(path).execute(sql).fetchall()
     ok, why = same_rows(got, expected)
     assert ok, why
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_approx_rater_counts_within_five_percent(spark, folder):
+    path = table_folder(folder)
+    approx = {r.business_id: r.approx_raters for r in ratings.approx_business_rater_counts(spark, path).collect()}
+    exact = {r.business_id: r.n_raters for r in ratings.business_means(spark, path).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[b] - n) <= 0.05 * n for b, n in exact.items())
