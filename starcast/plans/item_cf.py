@@ -145,45 +145,6 @@ def global_mean_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(mean.alias("mean_stars"), "rmse", "n")
 
 
-def run_item_cf_job(
-    spark: SparkSession,
-    train_path: str,
-    validation_path: str,
-    output_path: str,
-    single_file: bool = False,
-) -> dict:
-    """Predict every distinct validation pair, write the file, return the RMSE.
-
-    Inputs may be CSV files read by position (user, business, stars) or
-    Parquet tables with the ``reviews`` / ``holdout_pairs`` schemas.  Invalid
-    ratings are left out of every statistic.  The output is overwritten.
-    """
-    reviews = pio.read_training(spark, train_path)
-    pairs = pio.read_validation(spark, validation_path)
-    index = nb.RatingIndex(reviews)
-    predictions = nb.predict(pairs, index, nb.ITEM_CF)
-    pio.write_predictions(predictions, output_path, single_file=single_file)
-    written = pio.read_predictions(spark, output_path)
-    row = ev.pair_rmse(written, pairs).first()
-    return {"rmse": row["rmse"], "n": row["n"]}
-
-
-def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Item-based collaborative filtering job")
-    parser.add_argument("train")
-    parser.add_argument("validation")
-    parser.add_argument("output")
-    parser.add_argument("--single-file", action="store_true")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("starcast-item-cf").getOrCreate()
-    result = run_item_cf_job(spark, args.train, args.validation, args.output, args.single_file)
-    print(f"RMSE = {result['rmse']} over {result['n']} labelled pairs")
-
-
-if __name__ == "__main__":
-    main()
-
-
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the item-based queries return.  It follows the textbook
 # definitions directly: window-ranked latest ratings, floating-point
@@ -416,3 +377,43 @@ SELECT user_id, business_id,
        ELSE 'both_new' END AS route
 FROM p
 """
+
+
+def run_item_cf_job(
+    spark: SparkSession,
+    train_path: str,
+    validation_path: str,
+    output_path: str,
+    single_file: bool = False,
+) -> dict:
+    """Predict every distinct validation pair, write the file, return the RMSE.
+
+    Inputs may be CSV files read by position (user, business, stars) or
+    Parquet tables with the ``reviews`` / ``holdout_pairs`` schemas.  Invalid
+    ratings are left out of every statistic.  ``output_path`` must not exist
+    yet; the job never deletes what it did not create.
+    """
+    reviews = pio.read_training(spark, train_path)
+    pairs = pio.read_validation(spark, validation_path)
+    index = nb.RatingIndex(reviews)
+    predictions = nb.predict(pairs, index, nb.ITEM_CF)
+    pio.write_predictions(predictions, output_path, single_file=single_file)
+    written = pio.read_predictions(spark, output_path)
+    row = ev.pair_rmse(written, pairs).first()
+    return {"rmse": row["rmse"], "n": row["n"]}
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Item-based collaborative filtering job")
+    parser.add_argument("train")
+    parser.add_argument("validation")
+    parser.add_argument("output")
+    parser.add_argument("--single-file", action="store_true")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("starcast-item-cf").getOrCreate()
+    result = run_item_cf_job(spark, args.train, args.validation, args.output, args.single_file)
+    print(f"RMSE = {result['rmse']} over {result['n']} labelled pairs")
+
+
+if __name__ == "__main__":
+    main()

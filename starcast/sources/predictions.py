@@ -5,7 +5,7 @@ Training and validation inputs are either Parquet tables (the ``reviews`` and
 ``user_id,business_id[,stars]``, header line and its repeats dropped.
 
 Prediction files are CSV with the header ``user_id, business_id, prediction``
-(with the spaces).  By default they are written as a directory of part
+(with the spaces), written to a location that must not exist yet.  By default they are written as a directory of part
 files, one per task, so writing scales with the cluster; ``single_file``
 coalesces to one part for small outputs that must be one file.
 """
@@ -92,14 +92,19 @@ def read_validation(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with a CSV of user_id, business_id, prediction."""
+    """Write a CSV of user_id, business_id, prediction to the new location ``path``.
+
+    An existing ``path`` is refused rather than replaced: the job never
+    deletes data it did not create in the same run.  Point each run at a
+    fresh location (for example one named after the run).
+    """
     out = predictions.select(
         *[F.col(c).alias(h) for c, h in zip(["user_id", "business_id", "prediction"], HEADER_NAMES)]
     )
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("quote", "")
         .option("ignoreLeadingWhiteSpace", False)

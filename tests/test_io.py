@@ -23,9 +23,10 @@ def test_prediction_file_round_trip(spark, scratch):
         assert fh.readline().rstrip("\n") == "user_id, business_id, prediction"
     back = {(r.user_id, r.business_id): r.prediction for r in pio.read_predictions(spark, path).collect()}
     assert back == {("u1", "b1"): 3.25, ("u2", "b2"): 1.0 / 3.0, ("u3", "b3"): None}
-    # Writing again overwrites.
-    pio.write_predictions(df.limit(1), path)
-    assert pio.read_predictions(spark, path).count() == 1
+    # An existing location is refused, never replaced.
+    with pytest.raises(Exception):
+        pio.write_predictions(df.limit(1), path)
+    assert pio.read_predictions(spark, path).count() == 3
 
 
 def _write(path: str, lines: list[str]) -> None:
