@@ -1,15 +1,21 @@
 """Frequent itemsets of businesses, with users' rated sets as baskets.
 
 An itemset's support is the number of baskets that contain all its items;
-``min_count`` is an absolute count.  Full mining uses MLlib's ``FPGrowth``
-(parallel FP-growth: baskets are re-partitioned by item group and each group
-grows its own conditional trees), which returns every frequent itemset of
-every size in one distributed job.  The level-wise Apriori steps are also
-available as table operators for callers that hold candidate sets:
+``min_count`` is an absolute count.  Mining is level-wise Apriori over
+basket *memberships* (one row per basket and item), so no basket is ever
+gathered into a single row, however many items one user rated:
 
+* level 1 counts memberships per item,
 * :func:`candidate_itemsets` joins frequent (k-1)-sets that share k-2 items,
 * :func:`prune_itemsets` keeps candidates whose (k-1)-subsets are all frequent,
-* :func:`itemset_support` counts the baskets containing each candidate.
+* :func:`itemset_support` counts the baskets containing each candidate by
+  joining candidate memberships with basket memberships on item.
+
+Each level is check-pointed (written to the session's checkpoint folder)
+before the next one is built, which cuts the lineage that would otherwise
+nest every earlier level twice per level; the loop ends at the first empty
+level.  :func:`mine_with_fpgrowth` runs MLlib's parallel
+FP-growth over basket arrays instead, for cross-checking.
 
 Itemsets are sorted arrays of distinct ids.
 """
@@ -18,6 +24,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +51,42 @@ def default_min_count(n_baskets: int) -> int:
     return max(MIN_SUPPORT_FLOOR, math.ceil(n_baskets / MIN_SUPPORT_DIVISOR))
 
 
-def mine_frequent_itemsets(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
+def mine_frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:
+    """items, size, support of every itemset in at least ``min_count`` baskets.
+
+    ``items`` holds basket memberships (basket_id, item).  Levels are built
+    one after another; each is check-pointed and counted, and mining stops at
+    the first empty level.
+    """
+    spark = items.sparkSession
+    items = items.persist(StorageLevel.MEMORY_AND_DISK)
+    level = (
+        frequent_singletons(items, min_count)
+        .select(F.array("business_id").alias("items"), F.col("support"))
+        .checkpoint(eager=True)
+    )
+    levels = [level]
+    k = 2
+    while level.count() > 0:
+        if k == 2:
+            # Pairs: a basket self-join over memberships of frequent items is
+            # far cheaper than matching every candidate pair against baskets.
+            counted = frequent_pairs(items, min_count).select(
+                F.array("business_id", "neighbor_id").alias("items"), "support"
+            )
+        else:
+            candidates = prune_itemsets(candidate_itemsets(level, k), level, k)
+            counted = itemset_support(candidates, items).where(F.col("support") >= min_count)
+        level = counted.checkpoint(eager=True)
+        levels.append(level)
+        k += 1
+    result = spark.createDataFrame([], "items array<string>, support bigint")
+    for lv in levels:
+        result = result.unionByName(lv.select("items", F.col("support").cast("bigint")))
+    return result.select("items", F.size("items").alias("size"), "support")
+
+
+def mine_with_fpgrowth(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
     """items, size, support of every itemset in at least ``min_count`` baskets.
 
     FPGrowth takes a fraction and rounds the count up; passing

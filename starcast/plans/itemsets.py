@@ -32,11 +32,10 @@ def frequent_itemsets(
     spark: SparkSession, folder: str, min_count: int | None = None
 ) -> DataFrame:
     latest = _latest(spark, folder)
-    baskets = its.baskets_from_ratings(latest)
-    n_baskets = latest.select("user_id").distinct().count()
     if min_count is None:
+        n_baskets = latest.select("user_id").distinct().count()
         min_count = its.default_min_count(n_baskets)
-    return its.mine_frequent_itemsets(baskets, min_count, n_baskets)
+    return its.mine_frequent_itemsets(its.basket_items(latest), min_count)
 
 
 def frequent_businesses(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,3 +85,13 @@ def test_pairs_equal_co_rater_counts(spark, sample):
     pairs = {(r.business_id, r.neighbor_id): r.support for r in plan.frequent_business_pairs(spark, folder).collect()}
     counts = ratings_plan.co_rater_counts(spark, folder).where(F.col("n_co") >= 20).collect()
     assert pairs == {(r.business_id, r.neighbor_id): r.n_co for r in counts}
+
+
+def test_fpgrowth_agrees_with_levelwise(spark, sample):
+    folder, baskets = sample
+    latest = ratings_plan.latest_ratings(spark, folder)
+    fp = its.mine_with_fpgrowth(its.baskets_from_ratings(latest), 10, len(baskets))
+    lw = its.mine_frequent_itemsets(its.basket_items(latest), 10)
+    assert {frozenset(r.items): r.support for r in fp.collect()} == {
+        frozenset(r.items): r.support for r in lw.collect()
+    }
