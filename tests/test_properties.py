@@ -28,7 +28,7 @@ rating = st.tuples(st.sampled_from(USERS), st.sampled_from(ITEMS), st.sampled_fr
 pair = st.tuples(st.sampled_from(USERS + ["u9"]), st.sampled_from(ITEMS + ["z"]))
 
 
-def reference_predictions(rows, pairs, k, mean_mode, both_new):
+def direct_predictions(rows, pairs, k, mean_mode, both_new):
     valid = [(i, u, b, s) for i, (u, b, s) in enumerate(rows) if s is not None and 1 <= s <= 5]
     latest = {}
     for i, u, b, s in valid:
@@ -102,12 +102,12 @@ def _frames(spark, rows, pairs, partitions):
     pairs=st.lists(pair, min_size=1, max_size=8),
     partitions=st.integers(min_value=1, max_value=5),
 )
-def test_cf_matches_exact_reference(spark, rows, pairs, partitions):
+def test_cf_matches_exact_definition(spark, rows, pairs, partitions):
     reviews, holdout = _frames(spark, rows, pairs, partitions)
     index = nb.RatingIndex(reviews)
     for settings_, mode in ((nb.ITEM_CF, "distinct"), (nb.HYBRID_CF.with_(k=2), "all")):
         got = {(r.user_id, r.business_id): r.prediction for r in nb.predict(holdout, index, settings_).collect()}
-        expected = reference_predictions(rows, pairs, settings_.k, mode, settings_.both_new_score)
+        expected = direct_predictions(rows, pairs, settings_.k, mode, settings_.both_new_score)
         assert set(got) == set(expected)
         for key, value in expected.items():
             assert math.isclose(got[key], value, abs_tol=1e-9), (key, got[key], value)
