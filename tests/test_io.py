@@ -65,3 +65,21 @@ def test_empty_validation_gives_null_rmse(spark):
     pairs = spark.createDataFrame([], "line_id bigint, user_id string, business_id string, stars double")
     row = ev.pair_rmse(preds, pairs).first()
     assert row["n"] == 0 and row["rmse"] is None
+
+
+def test_profile_json_files(spark, scratch):
+    from starcast.sources import files
+
+    folder = os.path.join(scratch, "profile-files")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up profiles; u1 appears twice and the later line wins, one line is cut off.
+    _write(os.path.join(folder, "users.json"), [
+        '{"user_id": "u1", "review_count": 3, "average_stars": 4.5, "useful": 0, "fans": 1, "x": 1}',
+        '{"user_id": "u2", "review_count": 1, "average_stars": 2.0, "useful": 5, "fans": 0}',
+        '{"user_id": "u1", "review_count": 4, "average_stars": 4.25, "useful": 1, "fans": 1}',
+        '{"user_id": "u3", "review_count"',
+    ])
+    profiles, bad = files.read_user_profile_files(spark, folder)
+    got = {r.user_id: (r.review_count, r.average_stars) for r in profiles.collect()}
+    assert got == {"u1": (4, 4.25), "u2": (1, 2.0)}
+    assert [r.reason for r in bad.collect()] == ["malformed"]
