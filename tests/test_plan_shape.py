@@ -26,3 +26,44 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
 def test_top_k_uses_group_limit(spark):
     plan = _plan(item_cf.top_neighbors_50(spark, table_folder("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_user_self_join_is_split(spark):
+    """One user holding a third of all ratings: the co-rating join is skew-split."""
+    import random
+
+    from starcast.operators import similarity as sim
+
+    rng = random.Random(1)
+    alphabet = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_"
+
+    def synthetic_id():
+        return "".join(rng.choice(alphabet) for _ in range(22))
+
+    businesses = [synthetic_id() for _ in range(3000)]
+    rows = [("hot", b, float(rng.randint(1, 5))) for b in businesses]
+    rows += [(synthetic_id(), rng.choice(businesses), float(rng.randint(1, 5))) for _ in range(6000)]
+    latest = spark.createDataFrame(rows, "user_id string, business_id string, stars double")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = sim.co_rater_counts(latest)
+        n = len(df.collect())
+        plan = _plan(df)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert n >= 3000 * 2999 // 2  # the hot user alone co-rates every pair of its businesses
+    assert "SortMergeJoin(skew=true)" in plan
