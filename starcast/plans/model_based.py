@@ -13,6 +13,7 @@ import argparse
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,7 @@ def fit_or_load(
         model = md.load_model(spark, model_dir)
         train = _imputed(train_features, model.feature_means, ["label"])
         return model, train
+    train_features = train_features.persist(StorageLevel.MEMORY_AND_DISK)
     means = _means_dict(train_features)
     train = _imputed(train_features, means, ["label"])
     model = md.fit_boosted_trees(train, model_dir, means, settings)
