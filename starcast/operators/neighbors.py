@@ -18,6 +18,12 @@ Plan shape, chosen for scale:
   the dense fallback never materialises either;
 * weights are computed once per distinct (i, j) and joined back to the
   candidates, instead of once per candidate;
+* the distinct needed pairs are persisted and counted; below
+  ``BROADCAST_PAIRS_MAX`` they (and their weights) are broadcast, so
+  co-rating rows are filtered before aggregation and the candidates join
+  without a shuffle; above it both steps are shuffle joins;
+* R and the value statistics are persisted once per job
+  (:class:`RatingIndex`), because the plan reads them in several branches;
 * top-K is a ``row_number`` filter, which Spark turns into a partial
   ``WindowGroupLimit`` ahead of the shuffle.
 """
