@@ -32,6 +32,8 @@ def test_hot_user_self_join_is_split(spark):
     """One user holding a third of all ratings: the co-rating join is skew-split."""
     import random
 
+    from pyspark.sql import functions as F
+
     from starcast.operators import similarity as sim
 
     rng = random.Random(1)
@@ -56,8 +58,8 @@ def test_hot_user_self_join_is_split(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        df = sim.co_rater_counts(latest)
-        n = len(df.collect())
+        df = sim.co_rater_counts(latest).agg(F.count(F.lit(1)).alias("pairs"))
+        n = df.collect()[0]["pairs"]
         plan = _plan(df)
     finally:
         for k, v in previous.items():
