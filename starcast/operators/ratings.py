@@ -120,11 +120,21 @@ def business_user_sets(latest: DataFrame) -> DataFrame:
     )
 
 
+def rating_vectors(cells: DataFrame, by: str, key: str, value: str, name: str) -> DataFrame:
+    """Nest one-value-per-(by, key) cells as ``by -> map(key -> value)``.
+
+    ``cells`` must hold at most one row per (by, key), as latest ratings or
+    per-pair predictions do.  Each map is one row, so this is for reporting;
+    jobs keep the cells as rows.
+    """
+    return cells.groupBy(by).agg(
+        F.map_from_entries(F.collect_list(F.struct(key, value))).alias(name)
+    )
+
+
 def business_rating_maps(latest: DataFrame) -> DataFrame:
     """Each business's rating vector as a map user_id -> stars."""
-    return latest.groupBy("business_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("user_id", "stars"))).alias("ratings")
-    )
+    return rating_vectors(latest, "business_id", "user_id", "stars", "ratings")
 
 
 def _distinct_value_stats(valid: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Raw text files as line tables, and profile JSON-lines files read from a path.
 
-Files are read as lines with their file path and a position that grows
-along each file: rows of one split keep file order and
+Files are read as lines with their file path, the start offset of the
+split they were read from and an id: rows of one split keep file order and
 ``monotonically_increasing_id`` grows within a task, so (split start, id)
 orders the lines of a file.  Profile files then go through the same
 line parser as uploaded profile lines, so bad lines are quarantined with a
@@ -18,10 +18,10 @@ from starcast.sources import profile_lines as pl
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """line_id, file_name, line_no (NULL), line, received_at for every line under ``path``.
+    """line_id, file_name, line_no (NULL), line, received_at, block_start per line.
 
-    ``line_id`` increases along each file; ``received_at`` is the file's
-    modification time.
+    (block_start, line_id) orders the lines of a file; ``received_at`` is the
+    file's modification time.
     """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -29,6 +29,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
     )
 
 
@@ -40,7 +41,7 @@ def _named(lines: DataFrame, prefix: str) -> DataFrame:
 
 
 def _last_line_wins(parsed: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    winner = F.max(F.struct("line_id", *columns)).alias("w")
+    winner = F.max(F.struct("block_start", "line_id", *columns)).alias("w")
     return parsed.groupBy(key).agg(winner).select(key, *[F.col(f"w.{c}").alias(c) for c in columns])
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.scalars import is_valid_stars
-from starcast.sources import tables, uploads
+from starcast.sources import files, tables, uploads
 
 PREDICTION_SCHEMA = "user_id string, business_id string, prediction double"
 HEADER_NAMES = ["user_id", " business_id", " prediction"]
@@ -29,25 +29,14 @@ def _is_csv(path: str) -> bool:
 def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Raw lines of CSV files, and each file's first line (its header).
 
-    Rows of one split keep file order and ``monotonically_increasing_id``
-    grows within a task, so the first line of a file is its row with the
-    smallest (split start, id).  That is found with a partial aggregate per
-    file, which stays cheap however large one file is.  ``line_id`` is the
-    scan position, increasing along each file.
+    The first line of a file is its line with the smallest (split start, id),
+    found with a partial aggregate per file, which stays cheap however large
+    one file is.
     """
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
-    headers = raw.groupBy("file_name").agg(
+    lines = files.read_text_lines(spark, path)
+    headers = lines.groupBy("file_name").agg(
         F.min_by("line", F.struct("block_start", "line_id")).alias("header")
     )
-    lines = raw.select(
-        "line_id", "file_name", F.lit(None).cast("int").alias("line_no"), "line", "received_at"
-    )
     return lines, headers
 
 
@@ -62,7 +51,7 @@ def read_training(spark: SparkSession, path: str) -> DataFrame:
     lines, headers = read_csv_lines(spark, path)
     good = uploads.good_rating_lines(uploads.classify_rating_lines(lines, headers))
     return good.select(
-        F.format_string("%020d", F.col("line_id")).alias("review_id"),
+        F.format_string("%020d-%020d", F.col("block_start"), F.col("line_id")).alias("review_id"),
         "user_id",
         "business_id",
         "stars",

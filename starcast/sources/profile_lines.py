@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 
 LINE_KEY = ["line_id", "file_name", "line_no"]
 
+# Position columns of lines read straight from files, carried through when present.
+EXTRA_COLUMNS = ["block_start"]
+
 # Variant type names of JSON values.
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -63,8 +66,9 @@ def _classify(lines: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     v = F.try_parse_json(trimmed)
     one_value = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    extra = [c for c in EXTRA_COLUMNS if c in lines.columns]
     parsed = lines.select(
-        *LINE_KEY, "line", "received_at", trimmed.alias("trimmed"), v.alias("v"),
+        *extra, *LINE_KEY, "line", "received_at", trimmed.alias("trimmed"), v.alias("v"),
         (one_value & is_object).alias("is_object"),
     )
     missing = F.lit(False)
@@ -85,7 +89,9 @@ def _classify(lines: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
         .when(missing, F.lit("missing_key"))
         .when(wrong, F.lit("wrong_type"))
     )
-    return parsed.select(*LINE_KEY, "line", "received_at", reason.alias("reason"), *values)
+    return parsed.select(
+        *extra, *LINE_KEY, "line", "received_at", reason.alias("reason"), *values
+    )
 
 
 def classify_user_lines(lines: DataFrame) -> DataFrame:
@@ -98,15 +104,18 @@ def classify_business_lines(lines: DataFrame) -> DataFrame:
 
 def parse_user_profile_lines(lines: DataFrame) -> DataFrame:
     """Typed user profiles of the good lines of ``user_*`` files."""
+    extra = [c for c in EXTRA_COLUMNS if c in lines.columns]
     return classify_user_lines(lines).where(F.col("reason").isNull()).select(
-        *LINE_KEY, "received_at", "user_id", "review_count", "average_stars", "useful", "fans"
+        *LINE_KEY, "received_at", "user_id", "review_count", "average_stars", "useful", "fans",
+        *extra,
     )
 
 
 def parse_business_profile_lines(lines: DataFrame) -> DataFrame:
     """Typed business profiles of the good lines of ``business_*`` files."""
+    extra = [c for c in EXTRA_COLUMNS if c in lines.columns]
     return classify_business_lines(lines).where(F.col("reason").isNull()).select(
-        *LINE_KEY, "received_at", "business_id", "stars", "review_count"
+        *LINE_KEY, "received_at", "business_id", "stars", "review_count", *extra
     )
 
 
