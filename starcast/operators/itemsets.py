@@ -29,6 +29,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Buckets per side of the grid that spreads all pairs of frequent items over
+# PAIR_GRID * (PAIR_GRID + 1) / 2 join keys.
+PAIR_GRID = 16
+
 # Default minimum support: at least MIN_SUPPORT_FLOOR baskets, and at least one
 # basket in MIN_SUPPORT_DIVISOR.
 MIN_SUPPORT_FLOOR = 20
@@ -144,20 +148,29 @@ def candidate_itemsets(frequent: DataFrame, k: int) -> DataFrame:
 
     For k >= 3 every (k-1)-set is keyed by each of its (k-2)-subsets and the
     sets are joined on that key, so only sets that share k-2 items ever meet.
-    For k = 2 every two frequent items form a candidate; their number is
-    bounded by the number of frequent items, which the minimum support keeps
-    small (at most total memberships / min_count), so that product is a
-    broadcast nested-loop join of a bounded side.
+    For k = 2 every two frequent items form a candidate (at most total
+    memberships / min_count items exist).  The items are hashed into
+    ``PAIR_GRID`` buckets and each bucket pair (b1 <= b2) is one join key,
+    so the pairs are produced by equi-joins spread over the bucket pairs
+    instead of a nested-loop product.
     """
     if k < 2:
         raise ValueError("k must be at least 2")
     prev = frequent.where(F.size("items") == k - 1).select("items")
     if k == 2:
-        left = prev.select(F.element_at("items", 1).alias("a"))
-        right = prev.select(F.element_at("items", 1).alias("b"))
-        return left.join(F.broadcast(right), F.col("a") < F.col("b")).select(
-            F.array("a", "b").alias("items")
+        spark = frequent.sparkSession
+        items = prev.select(F.element_at("items", 1).alias("item")).withColumn(
+            "bucket", F.pmod(F.xxhash64("item"), F.lit(PAIR_GRID))
+        )
+        grid = spark.range(PAIR_GRID).select(
+            F.col("id").alias("b1"), F.explode(F.sequence("id", F.lit(PAIR_GRID - 1))).alias("b2")
+        )
+        left = items.select(F.col("item").alias("a"), F.col("bucket").alias("b1")).join(grid, "b1")
+        right = items.select(F.col("item").alias("b"), F.col("bucket").alias("b2"))
+        pairs = left.join(right, "b2").where(
+            (F.col("b1") < F.col("b2")) | (F.col("a") < F.col("b"))
         )
+        return pairs.select(F.array_sort(F.array("a", "b")).alias("items"))
     keyed = prev.select(
         "items",
         F.explode(F.transform("items", lambda x: F.array_remove(F.col("items"), x))).alias("key"),
