@@ -120,3 +120,18 @@ def test_exclude_self_drops_own_business(golden):
     # Neighbours B (4, weight .96) and E (3, weight 1) remain.
     got = _predictions(index, u1a, nb.ITEM_CF.with_(exclude_self=True))[("u1", "A")]
     assert got == pytest.approx((0.962250 * 4 + 3) / 1.962250, abs=1e-6)
+
+
+def test_rating_vectors_both_ways(golden):
+    from starcast.operators import ratings as rt
+
+    index, pairs = golden
+    by_item = {r.business_id: r.ratings for r in rt.business_rating_maps(index.latest).collect()}
+    assert by_item["B"] == {"u1": 4.0, "u2": 5.0, "u3": 1.0, "u4": 4.0}
+    predictions = nb.predict(pairs, index, nb.ITEM_CF)
+    by_user = {
+        r.user_id: r.scores
+        for r in rt.rating_vectors(predictions, "user_id", "business_id", "prediction", "scores").collect()
+    }
+    assert set(by_user["u1"]) == {"A", "Z"}
+    assert by_user["u9"]["Z"] == 2.5
