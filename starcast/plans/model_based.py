@@ -34,8 +34,12 @@ class MissingProfilesError(RuntimeError):
 def default_model_dir(
     spark: SparkSession, folder: str, settings: md.BoostingSettings = md.BoostingSettings()
 ) -> str:
-    """Model folder of a training folder and settings, under the checkpoint folder."""
-    key = f"{os.path.abspath(folder)}|{settings!r}"
+    """Model folder of a training folder and settings, under the checkpoint folder.
+
+    The key includes the saved-model layout version, so a folder written in
+    an older layout is never read as the current one.
+    """
+    key = f"{os.path.abspath(folder)}|{settings!r}|{md.MODEL_LAYOUT}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return session.work_path(spark, f"rating-model-{digest}", unique=False)
 
