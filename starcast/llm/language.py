@@ -38,7 +38,7 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
     """
     if n <= EXHAUSTIVE:
         splits = range(1, 2 ** max(n - 1, 0))
-        return np.array([[1 if (s >> i) & 1 else -1 for s in splits] for i in range(n)]).reshape(n, -1)
+        return np.array([[1 if (s >> i) & 1 else -1 for s in splits] for i in range(n)]).reshape(n, len(splits))
     random, best, apart = np.random.default_rng(seed), None, -1
     for _ in range(50):
         code = random.choice([-1, 1], (n, int(np.ceil(10 * np.log2(n)))))
