@@ -218,6 +218,8 @@ def common_runs(sets: list[np.ndarray]) -> np.ndarray:
 
 def exact_links(docs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Links of each text within its candidate group: their number, and the smallest text they lead to."""
+    # The same kind of join at every size: a broadcast would only do for small corpora.
+    groups = groups.hint("merge")
     rows = docs.join(groups, docs["doc_id"] == groups["node"]).select("doc_id", "component", "text")
     rows = written(rows.dropDuplicates(["doc_id"]), "candidates")
     sizes = rows.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
