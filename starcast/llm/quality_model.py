@@ -24,6 +24,8 @@ from starcast.llm.text import SPACE, Texts, slices, spans
 LOSS_WEIGHT = 20
 #: Width of the steps in which the break-even ratio is looked for.
 STEP = 0.002
+#: The target model is fitted to so many documents labelled good, at most.
+TARGET_DOCUMENTS = 50_000
 #: So many candidate keys at most are compared on the driver.
 LAST_KEYS = 10_000
 
@@ -56,10 +58,16 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Log ratio of target to raw frequency of each bucket, from all documents."""
-    good = labels.where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    rows = docs.select("doc_id", F.col("text").cast("string")).join(good, "doc_id", "left")
+def fit(docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> np.ndarray:
+    """Log ratio of target to raw frequency of each bucket.
+
+    The raw model covers all documents.  The target model covers a sample of the
+    ids labelled good, of at most ``target_documents``, so that the ids can be
+    sent to every task and no text is shuffled.
+    """
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    good = good.orderBy(F.xxhash64("doc_id")).limit(target_documents).withColumn("target", F.lit(True))
+    rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(good), "doc_id", "left")
     rows = rows.select(F.coalesce("target", F.lit(False)).alias("target"), "text")
     found = rows.mapInArrow(_histograms, "bucket int, raw long, target long").groupBy("bucket").sum("raw", "target").toArrow()
     counts = np.full((2, BUCKETS), 0.5)

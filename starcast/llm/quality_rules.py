@@ -134,6 +134,7 @@ def keep_good(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_
     Texts are not shuffled: they are counted again while the rows are filtered.
     """
     rates = host_rates(count_documents(docs, host)).where(F.col("host_rate") > max_host_rate).select("host")
+    rates = written(rates, "bad-hosts")  # a table of known size, which Spark broadcasts only if it is small
     passed = docs.select(F.struct("*").alias("doc"), rule_counts("text").alias("counts")).where(~fails("counts"))
     return passed.join(rates, F.col(f"doc.{host}").cast("string") == F.col("host"), "left_anti").select("doc.*")
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 #: The ASCII white space that separates words: tab to carriage return, and space.
 SPACE = np.zeros(256, bool)
