@@ -18,10 +18,8 @@ Plan shape, chosen for scale:
   the dense fallback never materialises either;
 * weights are computed once per distinct (i, j) and joined back to the
   candidates, instead of once per candidate;
-* the distinct needed pairs are persisted and counted; below
-  ``BROADCAST_PAIRS_MAX`` they (and their weights) are broadcast, so
-  co-rating rows are filtered before aggregation and the candidates join
-  without a shuffle; above it both steps are shuffle joins;
+* the Pearson sums are aggregated before they meet the needed pairs, and the
+  weights before they meet the candidates, by the same joins at every size;
 * R and the value statistics are persisted once per job
   (:class:`RatingIndex`), because the plan reads them in several branches;
 * top-K is a ``row_number`` filter, which Spark turns into a partial
@@ -42,11 +40,6 @@ from starcast.operators import similarity as sim
 
 PAIR = ["user_id", "business_id"]
 
-# Largest number of needed (target, neighbour) pairs that is broadcast to
-# filter co-rating rows before aggregation; above it the plan shuffles.
-# At about 100 bytes per pair this bounds the broadcast near 100 MB.
-BROADCAST_PAIRS_MAX = 1_000_000
-
 
 @dataclass(frozen=True)
 class CFSettings:
@@ -113,10 +106,15 @@ class RatingIndex:
         return self
 
     def unpersist(self) -> None:
-        held = [self.latest, self.user_stats, self.business_stats, self._all_rater_stats]
-        for df in held + self._held:
+        self.release_held()
+        for df in (self.latest, self.user_stats, self.business_stats, self._all_rater_stats):
             if df is not None:
                 df.unpersist()
+
+    def release_held(self) -> None:
+        """Release the intermediates only; the tables stay for the next prediction."""
+        for df in self._held:
+            df.unpersist()
         self._held = []
 
     def hold(self, df: DataFrame) -> DataFrame:
@@ -222,11 +220,10 @@ def pair_weights(needed: DataFrame, index: RatingIndex, settings: CFSettings) ->
     voting = settings.default_vote is not None
     scale = 10.0 if voting else 1.0
     stats = index.centring_stats(settings.mean_mode)
-    small = _fits_broadcast(needed)
     targets = needed.select("business_id").distinct()
     others = needed.where(F.col("business_id") != F.col("neighbor_id"))
     sums = sim.target_pair_sums(
-        index.latest, stats, targets, others, scale, keep_stats=voting, broadcast_needed=small
+        index.latest, stats, targets, others, scale, keep_stats=voting
     )
     if voting:
         sums = sim.with_default_votes(sums, settings.default_vote, settings.vote_overlap, scale)
@@ -278,24 +275,13 @@ def pair_weights(needed: DataFrame, index: RatingIndex, settings: CFSettings) ->
     return weighted.select("business_id", "neighbor_id", weight.alias("weight"), kind.alias("kind"))
 
 
-def _fits_broadcast(pairs: DataFrame) -> bool:
-    """Whether a persisted pair table is small enough to broadcast (counted, not estimated)."""
-    return pairs.count() <= BROADCAST_PAIRS_MAX
-
-
 def neighbor_weights(
     warm: DataFrame, index: RatingIndex, settings: CFSettings
 ) -> DataFrame:
-    """Every candidate neighbour of every warm pair with its weight and case.
-
-    The distinct needed pairs are persisted and counted: that count decides
-    whether they (and their weights) are broadcast or shuffled.
-    """
+    """Every candidate neighbour of every warm pair with its weight and case."""
     cands = candidate_neighbors(warm, index.latest, settings.exclude_self)
     needed = index.hold(cands.select("business_id", "neighbor_id").distinct())
     weights = pair_weights(needed, index, settings)
-    if _fits_broadcast(needed):
-        weights = F.broadcast(weights)
     return cands.join(weights, ["business_id", "neighbor_id"]).select(
         "user_id", "business_id", "neighbor_id", "weight", "neighbor_rating", "kind"
     )

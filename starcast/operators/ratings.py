@@ -208,16 +208,15 @@ def user_history_lengths(latest: DataFrame) -> DataFrame:
     )
 
 
-def approx_business_rater_counts(valid: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct raters per business with HyperLogLog++.
-
-    Each task keeps a fixed-size sketch per business (about 48 KB at the
-    default ``rsd``, the relative standard deviation), so the hot business
-    costs no more than any other and only sketches are shuffled.  Spark's
-    sketch has no sparse mode, so small counts carry the full relative
-    error: at ``rsd=0.01`` a count of 47 was already off by 4%, hence the
-    tighter default, which keeps every estimate well inside 5%.
+def approx_business_rater_counts(valid: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Approximate distinct raters per business with HyperLogLog sketches.
+
+    A sketch is a short list while a business has few raters, and at most
+    2**``log_registers`` registers however many it has, so small businesses
+    cost little and the hot one no more than the bound.  The standard error is
+    below 1%.
     """
+    sketch = F.hll_sketch_agg("user_id", F.lit(log_registers))
     return valid.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd=rsd).cast("double").alias("approx_raters")
+        F.hll_sketch_estimate(sketch).cast("double").alias("approx_raters")
     )

@@ -86,7 +86,6 @@ def _moment_sums(
     right: DataFrame,
     pair_filter,
     keep_stats: bool = True,
-    only: DataFrame | None = None,
 ) -> DataFrame:
     """Join centred ratings on user and sum the co-rating moments per pair.
 
@@ -94,8 +93,6 @@ def _moment_sums(
     partial aggregate collapses co-rating rows before anything is shuffled.
     ``keep_stats`` carries each business's (cnt, total) along as grouping
     keys (needed to undo the scaling or to pad with default votes).
-    ``only``, a size-checked table of pairs, is broadcast and filters the
-    co-rating rows before they are aggregated.
     """
 
     def stat_cols(side: str) -> list:
@@ -108,8 +105,6 @@ def _moment_sums(
         "user_id", F.col("business_id").alias("neighbor_id"), *stat_cols("j"), F.col("d").alias("d_j")
     )
     joined = l.join(r, "user_id").where(pair_filter)
-    if only is not None:
-        joined = joined.join(F.broadcast(only), ["business_id", "neighbor_id"], "left_semi")
     keys = ["business_id", "neighbor_id"]
     if keep_stats:
         keys += ["cnt_i", "total_i", "cnt_j", "total_j"]
@@ -134,23 +129,17 @@ def target_pair_sums(
     needed: DataFrame,
     scale: float = 1.0,
     keep_stats: bool = True,
-    broadcast_needed: bool = False,
 ) -> DataFrame:
     """Scaled moment sums for the directed pairs (target i, neighbour j != i) in ``needed``.
 
     Only ratings of target businesses enter the left side of the self-join,
     so the work is sum over users of (targets they rated) x (their history)
-    instead of the full square of every history.  When the caller has checked
-    that ``needed`` is small enough to broadcast, co-rating rows are filtered
-    to the needed pairs before aggregating; otherwise the sums are aggregated
-    first (partial aggregation ahead of the shuffle) and then matched to
-    ``needed`` with a shuffle join.
+    instead of the full square of every history.  The sums are aggregated
+    first (partly ahead of the shuffle) and then matched to ``needed``.
     """
     centred = centred_ratings(latest, stats, scale)
     left = centred.join(targets.select("business_id").distinct(), "business_id", "left_semi")
     not_self = F.col("business_id") != F.col("neighbor_id")
-    if broadcast_needed:
-        return _moment_sums(left, centred, not_self, keep_stats, only=needed)
     sums = _moment_sums(left, centred, not_self, keep_stats)
     return sums.join(needed, ["business_id", "neighbor_id"], "left_semi")
 
@@ -183,9 +172,10 @@ def zero_norm(sxx: str = "sxx_s", syy: str = "syy_s"):
 
 
 def pearson_weight(sxy: str = "sxy_s", sxx: str = "sxx_s", syy: str = "syy_s"):
-    """1 when either norm is zero, else sxy / (sqrt(sxx) sqrt(syy))."""
+    """1 when either norm is zero, else sxy / (sqrt(sxx) sqrt(syy)), kept within -1 and 1."""
+    weight = F.col(sxy) / (F.sqrt(F.col(sxx)) * F.sqrt(F.col(syy)))
     return F.when(zero_norm(sxx, syy), F.lit(1.0)).otherwise(
-        F.col(sxy) / (F.sqrt(F.col(sxx)) * F.sqrt(F.col(syy)))
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), weight))
     )
 
 

@@ -398,6 +398,7 @@ def run_item_cf_job(
     index = nb.RatingIndex(reviews)
     predictions = nb.predict(pairs, index, nb.ITEM_CF)
     pio.write_predictions(predictions, output_path, single_file=single_file)
+    index.unpersist()
     written = pio.read_predictions(spark, output_path)
     row = ev.pair_rmse(written, pairs).first()
     return {"rmse": row["rmse"], "n": row["n"]}

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import argparse
 import hashlib
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +30,23 @@ class MissingProfilesError(RuntimeError):
     """Raised when ids lack profiles and the job is configured to fail."""
 
 
+def _files_digest(table: DataFrame) -> str:
+    """A digest of a table's files that changes when any of them is replaced."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    digests = table.select(F.xxhash64(*file).cast("decimal(38,0)").alias("digest")).distinct()
+    return str(digests.agg(F.sum("digest")).first()[0])
+
+
 def default_model_dir(
     spark: SparkSession, folder: str, settings: md.BoostingSettings = md.BoostingSettings()
 ) -> str:
-    """Model folder of a training folder and settings, under the checkpoint folder.
+    """Model folder of some training data and settings, under the checkpoint folder.
 
-    The key includes the saved-model layout version, so a folder written in
-    an older layout is never read as the current one.
+    The key covers name, size and time of change of all input files, so new
+    data gets a new model, and the layout version of saved models.
     """
-    key = f"{os.path.abspath(folder)}|{settings!r}|{md.MODEL_LAYOUT}"
+    files = [_files_digest(table(spark, folder)) for table in (tables.reviews, tables.user_profiles, tables.business_profiles)]
+    key = f"{folder}|{files}|{settings!r}|{md.MODEL_LAYOUT}"
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return session.work_path(spark, f"rating-model-{digest}", unique=False)
 

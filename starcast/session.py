@@ -39,6 +39,13 @@ def work_path(spark: SparkSession, name: str, unique: bool = True) -> str:
     return os.path.join(checkpoint_dir(spark), leaf)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a pattern, on any file system Spark reads; errors are raised."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath()) for status in found or []]
+
+
 # Settings the jobs are designed around on a large cluster.  Adaptive
 # execution coalesces small shuffle partitions and splits skewed ones (a user
 # or business holding a large share of all ratings) on both sides of a join;
