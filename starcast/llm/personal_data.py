@@ -306,6 +306,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", spans("text").alias("found"))
     joined = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     fixed = F.filter("found", lambda s: s["fixed"])
-    counts = [F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    kinds = F.transform(fixed, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
     base = F.array_join(F.transform(fixed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return docs.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined.alias("spans"))
