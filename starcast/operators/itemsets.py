@@ -8,8 +8,8 @@ gathered into a single row, however many items one user rated:
 * level 1 counts memberships per item,
 * :func:`candidate_itemsets` joins frequent (k-1)-sets that share k-2 items,
 * :func:`prune_itemsets` keeps candidates whose (k-1)-subsets are all frequent,
-* :func:`itemset_support` counts the baskets containing each candidate by
-  joining candidate memberships with basket memberships on item.
+* :func:`itemset_support` counts the baskets containing each candidate among
+  those of its rarest item.
 
 Each level is check-pointed (written to the session's checkpoint folder)
 before the next one is built, which cuts the lineage that would otherwise
@@ -206,18 +206,20 @@ def prune_itemsets(candidates: DataFrame, frequent: DataFrame, k: int) -> DataFr
 def itemset_support(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """items, support: baskets containing every item of each candidate.
 
-    Candidates are exploded to (set, item) memberships and joined with the
-    basket memberships on item; a basket contains a set when it matches all
-    of the set's items.  Candidates in no basket are omitted.
+    Only the baskets of a candidate's rarest item are looked at, so an item in
+    very many baskets does not repeat them for every candidate it is part of.
+    The other items are matched on basket and item together.  Candidates in no
+    basket are omitted.
     """
-    members = _with_id(candidates).select(
-        "set_id", "items", F.size("items").alias("k"), F.explode("items").alias("item")
-    )
-    hits = members.join(items, "item").groupBy("set_id", "items", "k", "basket_id").agg(
+    sizes = items.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    members = _with_id(candidates).select("set_id", "items", F.explode("items").alias("item"))
+    rarest = members.join(sizes, "item").groupBy("set_id", "items").agg(F.min_by("item", "n").alias("item"))
+    wanted = rarest.join(items, "item").select("set_id", "items", "basket_id", F.explode("items").alias("item"))
+    hits = wanted.join(items, ["basket_id", "item"]).groupBy("set_id", "items", "basket_id").agg(
         F.count(F.lit(1)).alias("m")
     )
     return (
-        hits.where(F.col("m") == F.col("k"))
+        hits.where(F.col("m") == F.size("items"))
         .groupBy("items")
         .agg(F.count(F.lit(1)).alias("support"))
     )
