@@ -36,6 +36,8 @@ TOLERANCE = 1e-6
 STEP = 25
 #: Texts of one group, and bytes of text, that are compared in one task.
 BLOCK, BLOCK_BYTES = 1024, 4 << 20
+#: Members of small groups that share a task, so that work spreads and little is lost with an executor.
+SHARED = 4096
 #: Pairs compared at a time.
 PAIRS = 1 << 20
 
@@ -180,7 +182,7 @@ def candidate_links(texts: DataFrame, threshold: float, tolerance: float) -> Dat
     keys = texts.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(keys.join(shared, "band"), "bands")
-    tasks = members.count() // 50_000 + 1
+    tasks = members.count() // SHARED + 1
     rows = _blocked(members, "band", F.ceil(F.col("size") / BLOCK), tasks).join(texts.select("doc_id", "values"), "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
