@@ -96,10 +96,6 @@ def rated_businesses(latest: DataFrame) -> DataFrame:
     return latest.select("business_id").distinct()
 
 
-def known_users(latest: DataFrame) -> DataFrame:
-    return latest.select("user_id").distinct()
-
-
 def user_business_sets(latest: DataFrame) -> DataFrame:
     """Each user's rated businesses as a sorted array (the itemset baskets).
 

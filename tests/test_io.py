@@ -8,6 +8,7 @@ import pytest
 
 from starcast.plans import item_cf
 from starcast.sources import predictions as pio
+from tests.conftest import table_folder
 
 
 def test_prediction_file_round_trip(spark, scratch):
@@ -83,3 +84,44 @@ def test_profile_json_files(spark, scratch):
     got = {r.user_id: (r.review_count, r.average_stars) for r in profiles.collect()}
     assert got == {"u1": (4, 4.25), "u2": (1, 2.0)}
     assert [r.reason for r in bad.collect()] == ["malformed"]
+
+
+def test_business_profile_files(spark, scratch):
+    from starcast.sources import files
+
+    folder = os.path.join(scratch, "business-files")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up profiles; b1 appears twice and the later line wins, one line is not JSON.
+    _write(os.path.join(folder, "businesses.json"), [
+        '{"business_id": "b1", "name": "One", "stars": 3.5, "review_count": 3, "is_open": 1}',
+        '{"business_id": "b2", "name": "Two", "stars": 2.0, "review_count": 8, "is_open": 0}',
+        '{"business_id": "b1", "name": "One", "stars": 4.0, "review_count": 4, "is_open": 1}',
+        'b3',
+    ])
+    profiles, bad = files.read_business_profile_files(spark, folder)
+    assert {r.business_id: (r.stars, r.review_count) for r in profiles.collect()} == {"b1": (4.0, 4), "b2": (2.0, 8)}
+    assert bad.count() == 1
+
+
+def test_uploads_build_on_the_last_merge_and_apply_once(spark, tmp_path):
+    from starcast.plans import ingest
+
+    folder = table_folder("sf0.001")
+    first = ingest.apply_uploads(spark, folder, str(tmp_path / "first"))
+    again = ingest.apply_uploads(spark, folder, str(tmp_path / "again"), previous=str(tmp_path / "first"))
+    for name in first:
+        a, b = (spark.read.parquet(paths[name]) for paths in (first, again))
+        assert a.count() == b.count() > 0
+        assert a.exceptAll(b).count() == 0, name
+
+
+def test_uploaded_profiles_win_when_newer(spark):
+    from starcast.operators import upsert as up
+
+    current = spark.sql("SELECT * FROM VALUES ('u1', 1, TIMESTAMP'2024-01-02'), ('u2', 2, TIMESTAMP'2024-01-02') t(user_id, fans, loaded_at)")
+    lines = spark.sql(
+        "SELECT * FROM VALUES ('u1', 5, TIMESTAMP'2024-01-02', 'a', 1), ('u1', 6, TIMESTAMP'2024-01-02', 'a', 2), "
+        "('u2', 7, TIMESTAMP'2024-01-01', 'a', 3), ('u3', 8, TIMESTAMP'2024-01-01', 'a', 4) t(user_id, fans, received_at, file_name, line_no)"
+    )
+    got = {r.user_id: r.fans for r in up.upsert_profiles(current, lines, "user_id", ["fans"]).collect()}
+    assert got == {"u1": 6, "u2": 2, "u3": 8}
