@@ -109,6 +109,32 @@ def mine_with_fpgrowth(baskets: DataFrame, min_count: int, n_baskets: int) -> Da
     )
 
 
+def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
+    """One rule per itemset of two or more items and each item in it.
+
+    ``itemsets`` are all frequent ones (items, support) of ``n_baskets`` baskets.
+    The ``consequent`` is the item and the ``antecedent`` the others.
+    ``confidence`` is the share of the antecedent's baskets that also hold the
+    consequent; ``lift`` is that share against the consequent's share of all baskets.
+    """
+    rules = itemsets.where(F.size("items") > 1).select(
+        "items", F.col("support"), F.explode("items").alias("consequent")
+    )
+    rules = rules.select(
+        F.array_sort(F.array_except("items", F.array("consequent"))).alias("antecedent"), "consequent", "support"
+    )
+    before = itemsets.select(F.array_sort("items").alias("antecedent"), F.col("support").alias("n_antecedent"))
+    single = itemsets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("support").alias("n_consequent")
+    )
+    confidence = F.col("support") / F.col("n_antecedent")
+    # One division of whole numbers, so the two rules of a pair have the same lift.
+    lift = (F.col("support") * F.lit(float(n_baskets))) / (F.col("n_antecedent") * F.col("n_consequent"))
+    return rules.join(before, "antecedent").join(single, "consequent").select(
+        "antecedent", "consequent", "support", confidence.alias("confidence"), lift.alias("lift")
+    )
+
+
 def frequent_singletons(items: DataFrame, min_count) -> DataFrame:
     """business_id, support of items in at least ``min_count`` baskets (a column or int)."""
     threshold = min_count if not isinstance(min_count, int) else F.lit(min_count)

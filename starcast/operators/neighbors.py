@@ -84,13 +84,16 @@ class RatingIndex:
     persistence every branch would scan and aggregate the reviews again.
     ``persist`` (the default) keeps the three tables in executor memory and
     local disk the first time they are computed; ``unpersist`` releases them.
+
+    ``latest`` replaces R where another rule than the review date decides which
+    rating of a pair is current; ``reviews`` then only needs ids and stars.
     """
 
-    def __init__(self, reviews: DataFrame, persist: bool = True):
+    def __init__(self, reviews: DataFrame, persist: bool = True, latest: DataFrame | None = None):
         self.valid = rt.valid_rating_rows(reviews).select(
-            "review_id", "user_id", "business_id", "stars", "review_date", "loaded_at"
+            *(rt.RATING_COLUMNS if latest is None else [*PAIR, "stars"])
         )
-        self.latest = rt.latest_ratings(self.valid)
+        self.latest = rt.latest_ratings(self.valid) if latest is None else latest
         self.user_stats = rt.user_distinct_stats(self.valid)
         self.business_stats = rt.business_distinct_stats(self.valid)
         self._all_rater_stats = None
@@ -210,6 +213,29 @@ def candidate_neighbors(warm: DataFrame, latest: DataFrame, exclude_self: bool =
     return cands.select("user_id", "business_id", "neighbor_id", "neighbor_rating")
 
 
+def grouped_candidates(warm: DataFrame, latest: DataFrame, groups: int = 256, block: int = 1000) -> DataFrame:
+    """:func:`candidate_neighbors` with the ``user_group`` (0 to ``groups`` - 1) of each user.
+
+    The pairs of a user are dealt to blocks of about ``block``, each with a copy
+    of the user's history, so a user with many pairs and a long history is
+    expanded by several tasks.
+    """
+    blocks = warm.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    pairs = warm.join(blocks, "user_id").select(
+        *PAIR, F.pmod(F.xxhash64("business_id"), F.col("blocks")).alias("block")
+    )
+    history = latest.join(blocks, "user_id").select(
+        "user_id",
+        F.col("business_id").alias("neighbor_id"),
+        F.col("stars").alias("neighbor_rating"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
+    )
+    group = F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int")
+    return pairs.join(history, ["user_id", "block"]).select(
+        *PAIR, "neighbor_id", "neighbor_rating", group.alias("user_group")
+    )
+
+
 def pair_weights(needed: DataFrame, index: RatingIndex, settings: CFSettings) -> DataFrame:
     """Weight and case of each needed directed pair (business_id, neighbor_id).
 

@@ -88,6 +88,26 @@ e AS (
 
 ENRICH_PAIRS_SQL = f"WITH {_CURRENT} SELECT * FROM e"
 
+_TRAINING = f"""{_CURRENT},
+t AS (
+  SELECT DISTINCT r.review_id, cu.review_count AS u_review_count, cu.average_stars AS u_average_stars,
+         cu.useful AS u_useful, cu.fans AS u_fans, cb.stars AS b_stars,
+         cb.review_count AS b_review_count, r.stars AS label
+  FROM reviews r
+  LEFT JOIN cu ON cu.user_id = r.user_id
+  LEFT JOIN cb ON cb.business_id = r.business_id
+  WHERE r.stars >= 1 AND r.stars <= 5
+)"""
+
+TRAINING_FEATURES_SQL = f"WITH {_TRAINING} SELECT * FROM t"
+
+IMPUTE_MISSING_FEATURES_SQL = f"""
+WITH {_TRAINING}
+SELECT line_id, {", ".join(f"coalesce(e.{c}, (SELECT avg({c}) FROM t))::DOUBLE" for c in ft.FEATURES)},
+       {" + ".join(f"(e.{c} IS NULL)::INT" for c in ft.FEATURES)} AS imputed
+FROM e
+"""
+
 CLAMP_SCORES_SQL = f"""
 WITH {_CURRENT}
 SELECT line_id, u_average_stars + b_stars - 3.7 AS raw_score,
@@ -118,3 +138,15 @@ UNION ALL
 SELECT 'business', id, n_training, n_validation FROM bb
 WHERE id NOT IN (SELECT business_id FROM business_profiles)
 """
+
+RMSE_OF_SCORES_SQL = f"""
+WITH scores AS ({CLAMP_SCORES_SQL}),
+lines AS (SELECT user_id, business_id, h.line_id, h.stars, clamped FROM holdout_pairs h JOIN scores USING (line_id)),
+pairs AS (
+  SELECT (SELECT clamped FROM lines l WHERE l.line_id = max(m.line_id)) AS prediction,
+         (SELECT stars FROM lines l WHERE l.line_id = max(m.line_id) FILTER (m.stars IS NOT NULL)) AS label
+  FROM lines m GROUP BY user_id, business_id
+)
+SELECT sqrt(avg((prediction - label) ** 2)) AS rmse, count(*) AS n
+FROM pairs WHERE prediction IS NOT NULL AND label IS NOT NULL
+"""

@@ -48,6 +48,14 @@ def frequent_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return its.frequent_pairs(its.basket_items(latest), _min_count_column(latest))
 
 
+def business_association_rules(
+    spark: SparkSession, folder: str, min_count: int | None = None
+) -> DataFrame:
+    """Rules "who rated these businesses also rated that one" from the frequent itemsets."""
+    n_baskets = _latest(spark, folder).select("user_id").distinct().count()
+    return its.association_rules(frequent_itemsets(spark, folder, min_count), n_baskets)
+
+
 def candidate_itemsets(
     spark: SparkSession, folder: str, k: int = DEFAULT_K, min_count: int | None = None
 ) -> DataFrame:

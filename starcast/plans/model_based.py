@@ -134,6 +134,36 @@ def model_based_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("rmse", "n", base.select("baseline_rmse").scalar().alias("baseline_rmse"))
 
 
+def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature's share of the trees' work, and the validation error without it.
+
+    ``neutral_rmse`` is the error with the feature at its training mean on every
+    line.  Each line is scored once as it is and once per feature.
+    """
+    model, _ = fit_or_load(spark, folder)
+    users = pf.current_user_profiles(tables.user_profiles(spark, folder))
+    businesses = pf.current_business_profiles(tables.business_profiles(spark, folder))
+    pairs = tables.holdout_pairs(spark, folder)
+    labels = pairs.where("stars is not null").select("line_id", F.col("stars").alias("label"))
+    rows = _imputed(ft.enrich_pairs(pairs, users, businesses), model.feature_means, ["line_id"]).join(labels, "line_id")
+    without = F.explode(F.array(*[F.lit(f) for f in ["", *ft.FEATURES]])).alias("without")
+    rows = rows.select("*", without).withColumns(
+        {f: F.when(F.col("without") == f, F.lit(model.feature_means[f])).otherwise(F.col(f)) for f in ft.FEATURES}
+    )
+    scored = md.score(model, rows, ["without", "label"]).groupBy("without")
+    errors = scored.agg(F.sqrt(F.avg(ev.squared_error("prediction", "label"))).alias("rmse"))
+    one_row = errors.agg(F.map_from_entries(F.collect_list(F.struct("without", "rmse"))).alias("errors"))
+    base = baseline_rmse(spark, folder, pairs).select("rmse").scalar()
+    importance = spark.createDataFrame(list(md.feature_importance(model).items()), "feature string, importance double")
+    return importance.join(F.broadcast(one_row)).select(
+        "feature",
+        "importance",
+        F.col("errors")[F.col("feature")].alias("neutral_rmse"),
+        F.col("errors")[""].alias("model_rmse"),
+        base.alias("baseline_rmse"),
+    )
+
+
 def run_model_job(
     spark: SparkSession,
     folder: str,

@@ -37,6 +37,8 @@ UPLOAD_LINES_SCHEMA = (
     "line_id bigint, file_name string, line_no int, line string, received_at timestamp"
 )
 
+SCORING_REQUESTS_SCHEMA = "user_id string, business_id string"
+
 SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "holdout_pairs": HOLDOUT_PAIRS_SCHEMA,
@@ -44,6 +46,7 @@ SCHEMAS = {
     "business_profiles": BUSINESS_PROFILES_SCHEMA,
     "rating_upload_lines": UPLOAD_LINES_SCHEMA,
     "profile_lines": UPLOAD_LINES_SCHEMA,
+    "scoring_requests": SCORING_REQUESTS_SCHEMA,
 }
 
 
@@ -79,3 +82,7 @@ def rating_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profile_lines")
+
+
+def scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "scoring_requests")

@@ -14,6 +14,7 @@ TABLES = [
     "business_profiles",
     "rating_upload_lines",
     "profile_lines",
+    "scoring_requests",
 ]
 
 

@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from starcast.plans import features, ingest, item_cf, ratings
+from starcast.plans import features, ingest, item_cf, ratings, recommend
 from tests.conftest import table_folder
 from tests.helpers import duck, same_rows
 
@@ -62,6 +62,10 @@ CASES = [
     (features.missing_profiles, features.MISSING_PROFILES_SQL),
     (features.enrich_pairs, features.ENRICH_PAIRS_SQL),
     (features.clamp_scores, features.CLAMP_SCORES_SQL),
+    (features.training_features, features.TRAINING_FEATURES_SQL),
+    (features.impute_missing_features, features.IMPUTE_MISSING_FEATURES_SQL),
+    (features.rmse_of_scores, features.RMSE_OF_SCORES_SQL),
+    (recommend.recommend_businesses, recommend.RECOMMEND_BUSINESSES_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
