@@ -48,11 +48,6 @@ def rounded_weight(weight: Column | str, decimals: int = WEIGHT_DECIMALS) -> Col
     return F.round(col(weight), decimals)
 
 
-def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """``num / den``, NULL when ``den`` is zero (ANSI mode raises otherwise)."""
-    return F.try_divide(col(num), col(den))
-
-
 def blend(cf: Column | str, model: Column | str, alpha: float = 0.01) -> Column:
     """``alpha * cf + (1 - alpha) * model``; NULL when either input is NULL."""
     return F.lit(alpha) * col(cf) + F.lit(1.0 - alpha) * col(model)

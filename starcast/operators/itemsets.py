@@ -14,8 +14,7 @@ gathered into a single row, however many items one user rated:
 Each level is check-pointed (written to the session's checkpoint folder)
 before the next one is built, which cuts the lineage that would otherwise
 nest every earlier level twice per level; the loop ends at the first empty
-level.  :func:`mine_with_fpgrowth` runs MLlib's parallel
-FP-growth over basket arrays instead, for cross-checking.
+level.
 
 Itemsets are sorted arrays of distinct ids.
 """
@@ -25,7 +24,6 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +37,8 @@ MIN_SUPPORT_FLOOR = 20
 MIN_SUPPORT_DIVISOR = 200
 
 
-def baskets_from_ratings(latest: DataFrame) -> DataFrame:
-    """basket_id, items: one basket per user, the businesses the user rated."""
-    return latest.groupBy(F.col("user_id").alias("basket_id")).agg(
-        F.array_sort(F.collect_set("business_id")).alias("items")
-    )
-
-
 def basket_items(latest: DataFrame) -> DataFrame:
-    """basket_id, item rows: the same baskets, one row per membership."""
+    """basket_id, item: one basket per user, one row per business the user rated."""
     return latest.select(F.col("user_id").alias("basket_id"), F.col("business_id").alias("item")).distinct()
 
 
@@ -90,25 +81,6 @@ def mine_frequent_itemsets(items: DataFrame, min_count: int) -> DataFrame:
     return result.select("items", F.size("items").alias("size"), "support")
 
 
-def mine_with_fpgrowth(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
-    """items, size, support of every itemset in at least ``min_count`` baskets.
-
-    FPGrowth takes a fraction and rounds the count up; passing
-    ``(min_count - 0.5) / n_baskets`` makes the threshold exactly ``min_count``
-    despite floating-point rounding.
-    """
-    if n_baskets == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, size int, support bigint")
-    fraction = min(1.0, max(0.0, (min_count - 0.5) / n_baskets))
-    model = FPGrowth(itemsCol="items", minSupport=fraction, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    return sets.where(F.col("freq") >= min_count).select(
-        F.array_sort("items").alias("items"),
-        F.size("items").alias("size"),
-        F.col("freq").cast("bigint").alias("support"),
-    )
-
-
 def association_rules(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     """One rule per itemset of two or more items and each item in it.
 

@@ -6,6 +6,7 @@ import itertools
 import math
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from starcast.operators import itemsets as its
@@ -90,8 +91,10 @@ def test_pairs_equal_co_rater_counts(spark, sample):
 def test_fpgrowth_agrees_with_levelwise(spark, sample):
     folder, baskets = sample
     latest = ratings_plan.latest_ratings(spark, folder)
-    fp = its.mine_with_fpgrowth(its.baskets_from_ratings(latest), 10, len(baskets))
+    arrays = latest.groupBy("user_id").agg(F.collect_set("business_id").alias("items"))
+    # Half a basket less makes the rounded-up threshold exactly 10.
+    fp = FPGrowth(itemsCol="items", minSupport=9.5 / len(baskets)).fit(arrays).freqItemsets
     lw = its.mine_frequent_itemsets(its.basket_items(latest), 10)
-    assert {frozenset(r.items): r.support for r in fp.collect()} == {
+    assert {frozenset(r.items): r.freq for r in fp.collect()} == {
         frozenset(r.items): r.support for r in lw.collect()
     }
