@@ -91,26 +91,31 @@ def count_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def host_rates(counted: DataFrame) -> DataFrame:
     """Documents, failures and shrunk failure rate of each host.
 
-    The prior is the beta distribution with the mean and the variance that the
-    hosts' rates have beyond what chance adds to them (moments over all
-    hosts).  Documents without a host form no host.
+    The prior is the beta distribution with the mean of the hosts' rates and
+    their variance beyond chance.  That variance shows only in pairs of documents
+    of one host, so hosts of one document have no say in it.  Documents without
+    a host form no host.
     """
     hosts = (
         counted.where("host is not null")
         .groupBy("host")
         .agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
     )
-    rate = F.col("n_failed") / F.col("n_docs")
+    n, failed = F.col("n_docs"), F.col("n_failed")
+    # Sums over hosts, each weighted by (n - 1) / n, which is 0 for a single document.
     moments = hosts.agg(
-        (F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
-        F.var_pop(rate).alias("spread"),
-        F.avg(1 / F.col("n_docs")).alias("per_doc"),
+        F.avg(failed / n).alias("mean"),
+        F.sum((n - 1) / n).alias("weight"),
+        F.sum((n - 1) / n * failed / n).alias("rate"),
+        F.sum(failed / n * (failed - 1) / n).alias("both_fail"),
     ).first()
     mean = min(max(moments["mean"] or 0.0, 1e-6), 1 - 1e-6)
     chance = mean * (1 - mean)
-    # Between-host variance; with none to see, the prior is as strong as 1,000 documents.
-    between = max((moments["spread"] or 0.0) - chance * (moments["per_doc"] or 0.0), chance / 1001)
-    strength = max(chance / between - 1, 1.0)
+    between = chance  # Without pairs nothing is known of the variance, and the prior is weak.
+    if moments["weight"]:
+        between = (moments["both_fail"] - 2 * mean * moments["rate"]) / moments["weight"] + mean**2
+    # With no variance to see, the prior is as strong as 1,000 documents.
+    strength = max(chance / max(between, chance / 1001) - 1, 1.0)
     return hosts.withColumn("host_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
 
 
