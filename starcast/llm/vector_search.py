@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.llm.shared import written
+
 #: Vectors, and queries, that meet in one task.
 BLOCK = 8192
 #: Entries of a page, on average.
@@ -130,16 +132,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """The ``k`` largest inner products of each query with all other rows.
 
     ``vectors`` has ``vec_id`` and ``vector``, whole numbers whose products stay
-    below 2**53.  A row never finds rows of its own id, so repeated rows don't
-    find each other.  Queries meet the vectors block by block: a task holds one
-    block of each, whatever the size of the table.
+    below 2**53.  Repeated rows count once; different vectors of one id are rows
+    of their own, but a row never finds rows of its own id.  Queries meet the
+    vectors block by block: a task holds one block of each, whatever the size of
+    the table.
     """
+    # Repeats go first, as they would take the places of other rows in a block's result.
+    vectors = vectors.groupBy("vec_id", "vector").agg(F.bool_or(is_query).alias("asked"))
+    vectors = written(vectors, "vectors")
     n = vectors.count()
-    asked = vectors.where(is_query)
+    asked = vectors.where("asked")
     blocks, asked_blocks = -(-n // BLOCK) or 1, -(-asked.count() // BLOCK) or 1
 
     def dealt(rows: DataFrame, own: int, others: int, name: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int")
+        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(own)).cast("int")
         copies = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
         return rows.select("vec_id", "vector", F.lit(name == "query_block").alias("query"), block.alias(name), copies.alias(other))
 
@@ -158,7 +164,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         columns = [np.repeat(ids[query], real.sum(axis=1)), found[real], best[real].astype(np.int64)]
         return pa.Table.from_arrays([pa.array(c) for c in columns], schema=schema)
 
-    found = rows.groupBy("block", "query_block").applyInArrow(search, "query_id long, vec_id long, score long").distinct()
+    found = rows.groupBy("block", "query_block").applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

@@ -81,6 +81,22 @@ def test_vector_search_matches_brute_force(spark):
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_take_no_places_of_others(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    vectors = [(i % 250, tuple(map(float, v))) for i, v in enumerate(random.integers(-9, 9, (300, 6)))]
+    best = (1000, (50.0,) * 6)
+    table = spark.createDataFrame(vectors * 2 + [best] * 30, "vec_id long, vector array<double>")
+    for block in (8192, 64):
+        monkeypatch.setattr(vector_search, "BLOCK", block)
+        found = defaultdict(list)
+        for r in vector_search.nearest(table, F.col("vec_id") % 20 == 0, 7).orderBy("query_id", "rank").collect():
+            found[r["query_id"]].append((-r["score"], r["vec_id"]))
+        rows = {*vectors, best}
+        for q in {i for i, _ in rows if i % 20 == 0}:
+            products = [(-int(np.dot(a, b)), j) for i, a in rows if i == q for j, b in rows if j != q]
+            assert found[q] == sorted(products)[:7]
+
+
 def test_urls_are_judged_by_rule_then_by_links(spark):
     def page(i, url, *links):
         return i, url, "".join(f'<a href="{u}">x</a>' for u in links), "clash"
