@@ -9,6 +9,7 @@ more distrust than trust has its remaining pages blocked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,10 +27,8 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 DAMPING = 0.85
-#: Scores are final when no host's changes by more than this.
+#: Scores are final when no host's changes by more than this share of the average host's.
 TOLERANCE = 1e-6
-#: Damping makes what is left after so many steps smaller than the tolerance.
-MAX_STEPS = 86
 #: Distrust counts so many times as much as trust.
 CAUTION = 1.0
 
@@ -73,10 +72,14 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``score`` of each host reached from the seeds (``host``, ``seed``: shares that sum to 1).
 
+    Scores shrink as hosts are added, and so does the change that still counts.
     Each step is written, so a lost executor costs one step at most.
     """
+    hosts = links.select(F.explode(F.array("source", "target")).alias("host")).union(seeds.select("host"))
+    tolerance = TOLERANCE / max(hosts.distinct().count(), 1)
     scores = seeds.select("host", F.col("seed").alias("score"))
-    for _ in range(MAX_STEPS):
+    # All changes of a step add up to 2 * DAMPING**step at most, so the last step is always within the tolerance.
+    for _ in range(math.ceil(math.log(tolerance / 2, DAMPING)) + 1):
         passed = scores.join(links, scores["host"] == links["source"]).select(
             F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")
         )
@@ -86,7 +89,7 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
         now = written(now.join(old, "host", "left").withColumn("old", F.coalesce("old", F.lit(0.0))), "trust")
         change = now.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
         scores = now.select("host", "score")
-        if change is None or change <= TOLERANCE:
+        if change is None or change <= tolerance:
             break
     return scores
 

@@ -127,6 +127,17 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
     }
 
 
+def test_trust_travels_on_among_very_many_hosts(spark):
+    n = 900_000
+    seeds = spark.range(n).select(F.concat(F.lit("seed"), "id").alias("host"), F.lit(1 / n).alias("seed"))
+    links = [("seed0", "near", 1.0), ("near", "far", 1.0), ("far", "farther", 1.0)]
+    scores = url_trust.propagate(seeds, spark.createDataFrame(links, "source string, target string, share double"))
+    found = {r["host"]: r["score"] * n for r in scores.where("host not like 'seed%'").collect()}
+    expected = {host: 0.15 * 0.85**k for k, host in enumerate(("near", "far", "farther"), 1)}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[h] - expected[h]) < 1e-6 for h in expected)
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns, with control strings and escapes inside.
     turns = [
