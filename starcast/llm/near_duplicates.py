@@ -290,11 +290,22 @@ def classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TO
 
 
 def keep_one(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row of ``docs`` for each class, that of the smallest id; rows without an id all stay."""
-    found = classes(docs, threshold)
+    """One row of ``docs`` for each class, that of the smallest id; rows without an id all stay.
+
+    Different texts of one id are documents of their own: one keeps the id for the
+    comparison, and the others get a hash in its place.
+    """
+    named = docs.where("doc_id is not null")
+    texts = named.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    shared = texts.groupBy("_id").agg(F.min("_text").alias("_first"), F.max("_text").alias("_last"))
+    shared = written(shared.where("_first != _last"), "shared-ids")
+    other = F.xxhash64("text") != F.col("_first")
+    key = F.when(other, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id").cast("long"))
+    named = named.join(shared, F.col("doc_id") == F.col("_id"), "left").withColumn("_key", key).drop(*shared.columns)
+    found = classes(named.select(F.col("_key").alias("doc_id"), "text"), threshold)
     others = found.where("class_id != doc_id").select(F.col("doc_id").alias("_other"))
-    kept = docs.where("doc_id is not null").join(others, F.col("doc_id") == F.col("_other"), "left_anti")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    kept = named.join(others, F.col("_key") == F.col("_other"), "left_anti").dropDuplicates(["_key"])
+    return kept.drop("_key").unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

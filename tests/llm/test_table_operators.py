@@ -57,6 +57,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.classes(docs.limit(0)).count() == 0
 
 
+def test_different_texts_of_one_id_are_both_kept(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, c), (3, c + " end"), (3, a + " end"), (4, b)]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"][0] for r in kept) == ["a", "b", "c"]
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     words = [f"word{i}" for i in range(100)]
