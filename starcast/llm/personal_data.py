@@ -37,6 +37,12 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: Numbers grouped as phone numbers are within a country: 3-3-4 digits, or after an area code in brackets or with a 0.
+NATIONAL = re.compile(
+    r"(?<![0-9])(?<![0-9][.-])"
+    r"(?:\([0-9]{2,5}\)[ -]?[0-9]{3,4}[ .-]?[0-9]{3,4}|[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}|(?<![0-9] )0[1-9][0-9]{0,3}([ .-])[0-9]{2,8}(?:\2[0-9]{2,4})*)"
+    r"(?![.-]?[0-9])"
+)
 
 ATOM = re.compile(r"[^\W_]+|.", re.DOTALL)
 SEED = re.compile(r"[0-9@]+")
@@ -92,6 +98,7 @@ FEATURES = (
     "the same after an equals sign, colon or quote",
     "letters between spaces",
     "sign at an edge",
+    "9 to 11 digits grouped as a national phone number",
 )
 
 
@@ -114,7 +121,8 @@ def features(text: str, start: int, end: int) -> list[int]:
     elif 16 <= len(number) <= 19:
         found.append(4 if luhn(number) else 5)
     elif 8 <= len(number) <= 15:
-        found.append(6 if span[0] == "+" else 7)
+        national = NATIONAL.match(text, start) if 9 <= len(number) <= 11 else None
+        found.append(6 if span[0] == "+" else 13 if national and national.end() == end else 7)
     elif len(number) < 8:
         found.append(8)
     if not (span[0].isalnum() or span[0] in "+(") or not span[-1].isalnum():
@@ -199,11 +207,13 @@ def example(draw: random.Random) -> tuple[str, set[Span]]:
             ("ip", ".".join(str(draw.randrange(256)) for _ in range(4))),
             ("card", card()),
             ("phone", draw.choice([f"+{number(1)} {area} {last}", f"+{number(11)}"])),
+            ("phone", draw.choice([f"{area} {last}", f"{number(3)}-{last}", f"0{draw.randint(10, 99)} {number(4)} {number(4)}"])),
             ("secret", secret()),
             ("secret", secret().upper()),
             ("", draw.choice([number(n) for n in (1, 2, 4, 6, 9, 12)])),
             ("", f"{draw.randrange(20)}.{draw.randrange(10)}"),
             ("", f"{number(4)}-{number(2)}-{number(2)}"),
+            ("", f"{number(4)} {number(4)} {number(4)}"),
             ("", f"{word(2, 8)}{number(2)}"),
             ("", f"{number(3)} {word(2, 5)} {number(5)}"),
             ("", f"@{word(3, 9)}"),
