@@ -47,10 +47,12 @@ def test_an_unfinished_model_record_is_not_in_the_way(spark, tmp_path):
 
 def test_new_data_gets_a_new_model(spark, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(table_folder("sf0.001"), folder)
+    os.mkdir(folder)
+    for file in os.listdir(table_folder("sf0.001")):  # the copies must be writable, whatever the tables are
+        shutil.copyfile(os.path.join(table_folder("sf0.001"), file), os.path.join(folder, file))
     first = model_based.default_model_dir(spark, folder)
     assert model_based.default_model_dir(spark, folder) == first
-    shutil.copy(os.path.join(table_folder("sf0.01"), "reviews.parquet"), str(tmp_path / "new"))
+    shutil.copyfile(os.path.join(table_folder("sf0.01"), "reviews.parquet"), tmp_path / "new")
     os.replace(tmp_path / "new", os.path.join(folder, "reviews.parquet"))
     assert model_based.default_model_dir(spark, folder) != first
 
