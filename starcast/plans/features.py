@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast import session
 from starcast.operators import evaluation as ev
 from starcast.operators import features as ft
+from starcast.operators import history
 from starcast.operators import ratings as rt
 from starcast.sources import predictions as pio
 from starcast.sources import profiles as pf
@@ -32,6 +33,15 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
     return ft.training_features(training, users, businesses)
 
 
+def features_as_of_review(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known about user and business when each training rating arrived."""
+    return history.features_as_of(
+        rt.training_ratings(tables.reviews(spark, folder)),
+        tables.user_profiles(spark, folder),
+        tables.business_profiles(spark, folder),
+    )
+
+
 def impute_missing_features(spark: SparkSession, folder: str) -> DataFrame:
     means = ft.feature_means(training_features(spark, folder))
     return ft.impute(enrich_pairs(spark, folder), means, ["line_id"])
@@ -150,3 +160,18 @@ pairs AS (
 SELECT sqrt(avg((prediction - label) ** 2)) AS rmse, count(*) AS n
 FROM pairs WHERE prediction IS NOT NULL AND label IS NOT NULL
 """
+
+FEATURES_AS_OF_REVIEW_SQL = """
+WITH v AS (SELECT DISTINCT * FROM reviews WHERE stars >= 1 AND stars <= 5 AND NOT isnan(stars))
+SELECT
+  review_id,
+  (SELECT count(*) FROM v e WHERE e.user_id = t.user_id AND e.loaded_at < t.loaded_at) AS u_count,
+  (SELECT avg(stars) FROM v e WHERE e.user_id = t.user_id AND e.loaded_at < t.loaded_at) AS u_mean,
+  (SELECT count(*) FROM v e WHERE e.business_id = t.business_id AND e.loaded_at < t.loaded_at) AS b_count,
+  (SELECT avg(stars) FROM v e WHERE e.business_id = t.business_id AND e.loaded_at < t.loaded_at) AS b_mean,
+  u.review_count AS u_review_count, u.average_stars AS u_average_stars, u.useful AS u_useful, u.fans AS u_fans,
+  b.stars AS b_stars, b.review_count AS b_review_count, t.stars AS label
+FROM v t
+ASOF LEFT JOIN user_profiles u ON t.user_id = u.user_id AND t.loaded_at >= u.loaded_at
+ASOF LEFT JOIN business_profiles b ON t.business_id = b.business_id AND t.loaded_at >= b.loaded_at
+"""

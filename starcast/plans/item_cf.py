@@ -390,8 +390,8 @@ def run_item_cf_job(
 
     Inputs may be CSV files read by position (user, business, stars) or
     Parquet tables with the ``reviews`` / ``holdout_pairs`` schemas.  Invalid
-    ratings are left out of every statistic.  ``output_path`` must not exist
-    yet; the job never deletes what it did not create.
+    ratings are left out of every statistic.  A later run to the same
+    ``output_path`` replaces this one's predictions for readers.
     """
     reviews = pio.read_training(spark, train_path)
     pairs = pio.read_validation(spark, validation_path)

@@ -37,6 +37,12 @@ def _files_digest(table: DataFrame) -> str:
     return str(digests.agg(F.sum("digest")).first()[0])
 
 
+def model_folder(spark: SparkSession, name: str, inputs: list[DataFrame], settings: md.BoostingSettings) -> str:
+    """The folder for a model of these input tables' files and settings, under the checkpoint folder."""
+    key = f"{[_files_digest(table) for table in inputs]}|{settings!r}|{md.MODEL_LAYOUT}"
+    return session.work_path(spark, f"{name}-{hashlib.sha1(key.encode()).hexdigest()[:12]}", unique=False)
+
+
 def default_model_dir(
     spark: SparkSession, folder: str, settings: md.BoostingSettings = md.BoostingSettings()
 ) -> str:
@@ -45,10 +51,8 @@ def default_model_dir(
     The key covers name, size and time of change of all input files, so new
     data gets a new model, and the layout version of saved models.
     """
-    files = [_files_digest(table(spark, folder)) for table in (tables.reviews, tables.user_profiles, tables.business_profiles)]
-    key = f"{folder}|{files}|{settings!r}|{md.MODEL_LAYOUT}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return session.work_path(spark, f"rating-model-{digest}", unique=False)
+    read = (tables.reviews, tables.user_profiles, tables.business_profiles)
+    return model_folder(spark, "rating-model", [table(spark, folder) for table in read], settings)
 
 
 def _training_matrix(spark: SparkSession, folder: str):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators import cores
 from starcast.operators import ratings as rt
 from starcast.operators import similarity as sim
 from starcast.sources import tables
@@ -69,6 +70,11 @@ def approx_business_rater_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rt.approx_business_rater_counts(_valid(spark, folder))
 
 
+def rating_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each current rating lies in the dense core of users and businesses."""
+    return cores.rating_cores(_latest(spark, folder))
+
+
 def co_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return sim.co_ratings(_latest(spark, folder))
 

@@ -5,17 +5,22 @@ Training and validation inputs are either Parquet tables (the ``reviews`` and
 ``user_id,business_id[,stars]``, header line and its repeats dropped.
 
 Prediction files are CSV with the header ``user_id, business_id, prediction``
-(with the spaces), written to a location that must not exist yet.  By default they are written as a directory of part
-files, one per task, so writing scales with the cluster; ``single_file``
-coalesces to one part for small outputs that must be one file.
+(with the spaces).  Each run writes a new folder ``run-000001``, ``run-000002``, ... in
+the output location, and readers take the newest finished one.  So a job can run to the
+same place again, and a failed run leaves the predictions before it in use.  A run is a
+folder of part files, one per task, so writing scales with the cluster;
+``single_file`` coalesces to one part for small outputs that must be one file.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.scalars import is_valid_stars
+from starcast.session import matching_paths
 from starcast.sources import files, tables, uploads
 
 PREDICTION_SCHEMA = "user_id string, business_id string, prediction double"
@@ -80,33 +85,49 @@ def read_validation(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a CSV of user_id, business_id, prediction to the new location ``path``.
+def runs(spark: SparkSession, output: str, file: str = "") -> list[int]:
+    """Numbers of the runs in ``output``, in order; only those that hold ``file``, if given."""
+    place = -1 - len(file.split("/")) if file else -1
+    found = [p.split("/")[place] for p in matching_paths(spark, os.path.join(output, "run-*", file))]
+    return sorted({int(f.removeprefix("run-")) for f in found})
+
+
+def run_path(output: str, run: int, name: str = "") -> str:
+    return os.path.join(output, f"run-{run:06d}", name).rstrip("/")
+
+
+def next_run(spark: SparkSession, output: str) -> str:
+    """The folder for a new run in ``output``."""
+    return run_path(output, max(runs(spark, output), default=0) + 1)
 
-    An existing ``path`` is refused rather than replaced: the job never
-    deletes data it did not create in the same run.  Point each run at a
-    fresh location (for example one named after the run).
+
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> str:
+    """Write a CSV of user_id, business_id, prediction as the next run in ``path``; returns its folder.
+
+    Runs before it stay as they are: nothing is deleted that was not made in the
+    same run.
     """
     out = predictions.select(
         *[F.col(c).alias(h) for c, h in zip(["user_id", "business_id", "prediction"], HEADER_NAMES)]
     )
     if single_file:
         out = out.coalesce(1)
+    folder = next_run(predictions.sparkSession, path)
     (
         out.write.mode("errorifexists")
         .option("header", True)
         .option("quote", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(folder)
     )
+    return folder
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read a prediction file written by :func:`write_predictions`."""
-    return (
-        spark.read.schema(PREDICTION_SCHEMA)
-        .option("header", True)
-        .option("quote", "")
-        .csv(path)
-    )
+    """The predictions of the newest finished run in ``path``."""
+    finished = runs(spark, path, "_SUCCESS")
+    if not finished:
+        raise FileNotFoundError(f"no finished run in {path}")
+    reader = spark.read.schema(PREDICTION_SCHEMA).option("header", True).option("quote", "")
+    return reader.csv(run_path(path, finished[-1]))

@@ -17,17 +17,22 @@ def test_prediction_file_round_trip(spark, scratch):
         "user_id string, business_id string, prediction double",
     )
     path = os.path.join(scratch, "io-predictions")
-    pio.write_predictions(df, path, single_file=True)
-    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    folder = pio.write_predictions(df, path, single_file=True)
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
     assert len(parts) == 1
-    with open(os.path.join(path, parts[0])) as fh:
+    with open(os.path.join(folder, parts[0])) as fh:
         assert fh.readline().rstrip("\n") == "user_id, business_id, prediction"
     back = {(r.user_id, r.business_id): r.prediction for r in pio.read_predictions(spark, path).collect()}
     assert back == {("u1", "b1"): 3.25, ("u2", "b2"): 1.0 / 3.0, ("u3", "b3"): None}
-    # An existing location is refused, never replaced.
-    with pytest.raises(Exception):
-        pio.write_predictions(df.limit(1), path)
+    # Readers get the newest finished run; the one before it stays.
+    newer = pio.write_predictions(df.limit(1), path)
+    assert pio.read_predictions(spark, path).count() == 1
+    os.remove(os.path.join(newer, "_SUCCESS"))
     assert pio.read_predictions(spark, path).count() == 3
+    assert pio.runs(spark, path) == [1, 2]
+    inner = os.path.join(newer, "inner")
+    pio.write_predictions(df, inner)
+    assert pio.runs(spark, inner) == pio.runs(spark, inner, "_SUCCESS") == [1]
 
 
 def _write(path: str, lines: list[str]) -> None:

@@ -17,6 +17,7 @@ from tests.conftest import table_folder
 from tests.helpers import duck, same_rows
 
 CASES = [
+    (features.features_as_of_review, features.FEATURES_AS_OF_REVIEW_SQL),
     (ingest.parse_rating_uploads, ingest.PARSE_RATING_UPLOADS_SQL),
     (ingest.quarantine_rating_uploads, ingest.QUARANTINE_RATING_UPLOADS_SQL),
     (ingest.current_user_profiles, ingest.CURRENT_USER_PROFILES_SQL),
