@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starcast.operators import evaluation as ev
 from starcast.operators import neighbors as nb
 from starcast.operators import ratings as rt
+from starcast.operators import tuning
 from starcast.sources import predictions as pio
 from starcast.sources import tables
 
@@ -145,6 +146,12 @@ def global_mean_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(mean.alias("mean_stars"), "rmse", "n")
 
 
+def tune_item_cf(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated error of the item-based job for each of its settings."""
+    valid = rt.valid_rating_rows(tables.reviews(spark, folder))
+    return tuning.cross_validate(valid, rt.latest_ratings(valid))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) stating what the item-based queries return.  It follows the textbook
 # definitions directly: window-ranked latest ratings, floating-point
@@ -385,9 +392,13 @@ def run_item_cf_job(
     validation_path: str,
     output_path: str,
     single_file: bool = False,
+    tune: bool = False,
 ) -> dict:
     """Predict every distinct validation pair, write the file, return the RMSE.
 
+    With ``tune``, the settings are those with the lowest cross-validated error on the
+    training ratings.
+
     Inputs may be CSV files read by position (user, business, stars) or
     Parquet tables with the ``reviews`` / ``holdout_pairs`` schemas.  Invalid
     ratings are left out of every statistic.  A later run to the same
@@ -396,12 +407,13 @@ def run_item_cf_job(
     reviews = pio.read_training(spark, train_path)
     pairs = pio.read_validation(spark, validation_path)
     index = nb.RatingIndex(reviews)
-    predictions = nb.predict(pairs, index, nb.ITEM_CF)
+    settings = tuning.best_settings(tuning.cross_validate(index.valid, index.latest)) if tune else nb.ITEM_CF
+    predictions = nb.predict(pairs, index, settings)
     pio.write_predictions(predictions, output_path, single_file=single_file)
     index.unpersist()
     written = pio.read_predictions(spark, output_path)
     row = ev.pair_rmse(written, pairs).first()
-    return {"rmse": row["rmse"], "n": row["n"]}
+    return {"rmse": row["rmse"], "n": row["n"], "settings": settings}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -410,10 +422,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("validation")
     parser.add_argument("output")
     parser.add_argument("--single-file", action="store_true")
+    parser.add_argument("--tune", action="store_true", help="choose the settings by cross-validation")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("starcast-item-cf").getOrCreate()
-    result = run_item_cf_job(spark, args.train, args.validation, args.output, args.single_file)
-    print(f"RMSE = {result['rmse']} over {result['n']} labelled pairs")
+    result = run_item_cf_job(spark, args.train, args.validation, args.output, args.single_file, args.tune)
+    print(f"RMSE = {result['rmse']} over {result['n']} labelled pairs with {result['settings']}")
 
 
 if __name__ == "__main__":
