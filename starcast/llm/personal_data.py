@@ -13,6 +13,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -46,6 +47,7 @@ NATIONAL = re.compile(
 
 ATOM = re.compile(r"[^\W_]+|.", re.DOTALL)
 SEED = re.compile(r"[0-9@]+")
+REST = re.compile(r"\S*")
 
 
 def digits(text: str) -> str:
@@ -102,32 +104,132 @@ FEATURES = (
 )
 
 
-def features(text: str, start: int, end: int) -> list[int]:
-    """Indices into ``FEATURES`` of what holds for a whole span."""
-    span, found = text[start:end], [0]
-    number = digits(span)
-    letters = any(c.isalpha() for c in span)
-    if "@" in span:
-        name, _, domain = span.partition("@")
-        good = name and "." in domain.strip(".") and not re.search(r"[\s@,;]", name + domain)
-        found.append(1 if good else 2)
-    elif letters:
-        if len(span) >= 16 and span.isalnum() and number:
-            found.append(10 if start and text[start - 1] in "=:\"'" else 9)
-        elif " " in span:
-            found.append(11)
-    elif re.fullmatch(r"[0-9]{1,3}(\.[0-9]{1,3}){3}", span) and max(map(int, span.split("."))) < 256:
-        found.append(3)
-    elif 16 <= len(number) <= 19:
-        found.append(4 if luhn(number) else 5)
-    elif 8 <= len(number) <= 15:
-        national = NATIONAL.match(text, start) if 9 <= len(number) <= 11 else None
-        found.append(6 if span[0] == "+" else 13 if national and national.end() == end else 7)
-    elif len(number) < 8:
-        found.append(8)
-    if not (span[0].isalnum() or span[0] in "+(") or not span[-1].isalnum():
-        found.append(12)
-    return found
+class Candidates:
+    """All spans of up to ``MAX_ATOMS`` atoms within areas of a text, and what holds for them.
+
+    Every span of a text costs the same few array operations, whatever it is made of.
+    ``first`` and ``last`` are the spans' borders, ``main`` the index in ``FEATURES`` of
+    what a span looks like (0: nothing in particular), ``edge`` whether a sign is at one.
+    """
+
+    def __init__(self, text: str, areas: list[tuple[int, int]]) -> None:
+        self.text, self.areas, self.base = text, areas, areas[0][0]
+        atoms = [m.span() for low, high in areas for m in ATOM.finditer(text, low, high)]
+        self.atoms = (np.array(atoms) - self.base).astype(np.int32)
+        lows, highs = np.array(areas, np.int64).T - self.base
+        self.area = np.searchsorted(lows, self.atoms[:, 0], "right") - 1
+        codes = np.frombuffer(text[self.base : areas[-1][1]].encode("utf-32-le", "surrogatepass"), np.uint32)
+        self.codes = codes
+        self.national = -1, ""  # the area last searched for phone numbers, and its text
+        distinct, place = np.unique(codes, return_inverse=True)
+        signs = [chr(c) for c in distinct.tolist()]
+
+        def holds(rule: Callable[[str], bool]) -> np.ndarray:
+            return np.array([rule(c) for c in signs], bool)[place]
+
+        self.alnum, self.digit = holds(str.isalnum), (codes >= 48) & (codes <= 57)
+        self.counts = {
+            name: np.append(np.int32(0), np.cumsum(has, dtype=np.int32))
+            for name, has in {
+                "@": codes == ord("@"),
+                ".": codes == ord("."),
+                " ": codes == ord(" "),
+                "break": holds(str.isspace) | (codes == ord(",")) | (codes == ord(";")),
+                "letter": holds(str.isalpha),
+                "alnum": self.alnum,
+                "digit": self.digit,
+            }.items()
+        }
+        n = len(atoms)
+        sizes = range(1, min(MAX_ATOMS, n) + 1)
+        i = np.concatenate([np.arange(n - size + 1, dtype=np.int32) for size in sizes])
+        j = i + np.repeat(np.array(sizes, np.int32), [n - size + 1 for size in sizes]) - 1
+        inside = self.area[i] == self.area[j]
+        i, j = i[inside], j[inside]
+        first, last = self.atoms[i, 0], self.atoms[j, 1]
+        self.main = self._look(i, j, first, last, lows)
+        opening = self.alnum[first] | (codes[first] == ord("+")) | (codes[first] == ord("("))
+        self.edge = (~opening | ~self.alnum[last - 1]).astype(np.int64)
+        self.first, self.last = first + self.base, last + self.base
+
+    def _look(self, i: np.ndarray, j: np.ndarray, first: np.ndarray, last: np.ndarray, lows: np.ndarray) -> np.ndarray:
+        count = {name: total[last] - total[first] for name, total in self.counts.items()}
+        digits_, letters = count["digit"], count["letter"] > 0
+        before = self.codes[np.maximum(first - 1, 0)]
+        marked = np.isin(before, [ord(c) for c in "=:\"'"]) & (first > lows[self.area[i]])
+        word = (last - first >= 16) & (count["alnum"] == last - first) & (digits_ > 0)
+        rules = [
+            (count["@"] > 0, np.where(self._is_address(first, last, count), 1, 2)),
+            (letters, np.where(word, np.where(marked, 10, 9), np.where(count[" "] > 0, 11, 0))),
+            (self._four_numbers()[i] & (j == i + 6), 3),
+            ((digits_ >= 16) & (digits_ <= 19), np.where(self._has_check_digit(first, last), 4, 5)),
+            ((digits_ >= 8) & (digits_ <= 15), np.where(self.codes[first] == ord("+"), 6, 7)),
+            (digits_ < 8, 8),
+        ]
+        main = np.select([rule for rule, _ in rules], [value for _, value in rules], 0)
+        opening = self.digit[first] | (self.codes[first] == ord("("))
+        grouped = np.flatnonzero((main == 7) & (digits_ >= 9) & (digits_ <= 11) & opening)
+        starts, at = np.unique(i[grouped], return_inverse=True)
+        ends = [self._national_end(atom) for atom in starts.tolist()]
+        main[grouped[np.array(ends, np.int64)[at] == last[grouped]]] = 13
+        return main
+
+    def _is_address(self, first: np.ndarray, last: np.ndarray, count: dict[str, np.ndarray]) -> np.ndarray:
+        """One ``@`` after a name, no break, and a dot inside the domain."""
+        good = (count["@"] == 1) & (count["break"] == 0)
+        places = np.flatnonzero(self.codes == ord("@"))
+        other = np.flatnonzero(self.codes != ord("."))
+        if not len(places):
+            return good
+        at = places[np.minimum(self.counts["@"][first], len(places) - 1)]
+        # The domain without dots at its ends.
+        begin = other[np.minimum(np.searchsorted(other, at + 1), len(other) - 1)]
+        end = other[np.maximum(np.searchsorted(other, last) - 1, 0)]
+        dots = self.counts["."][np.maximum(end, begin)] - self.counts["."][begin]
+        return good & (at > first) & (begin < last) & (dots > 0)
+
+    def _four_numbers(self) -> np.ndarray:
+        """Whether four numbers up to 255 with dots between them begin at each atom."""
+        first, last = self.atoms.T
+        value = np.zeros(len(first), np.int64)
+        for back, worth in ((1, 1), (2, 10), (3, 100)):
+            at = last - back
+            value += np.where(at >= first, worth * (self.codes[np.maximum(at, 0)].astype(np.int64) - 48), 0)
+        whole = self.counts["digit"][last] - self.counts["digit"][first] == last - first
+        number = np.append(whole & (last - first <= 3) & (value < 256), np.zeros(6, bool))
+        dot = np.append(self.codes[first] == ord("."), np.zeros(6, bool))
+        n = len(first)
+        return np.logical_and.reduce([(number, dot)[k % 2][k : n + k] for k in range(7)])
+
+    def _has_check_digit(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """:func:`luhn` for the digits of each span, from sums in which every other digit is doubled."""
+        values = self.codes[self.digit].astype(np.int32) - 48
+        doubled = 2 * values - 9 * (values > 4)
+        odd = np.arange(len(values)) % 2 == 1
+        sums = np.array([np.append(np.int32(0), np.cumsum(np.where(odd == o, values, doubled), dtype=np.int32)) for o in (False, True)])
+        begin, end = self.counts["digit"][first], self.counts["digit"][last]
+        plain = (end - 1) % 2
+        return (sums[plain, end] - sums[plain, begin]) % 10 == 0
+
+    def _national_end(self, atom: int) -> int:
+        area = self.area[atom]
+        low, high = self.areas[area]
+        if area != self.national[0]:
+            self.national = area, self.text[low:high]
+        found = NATIONAL.match(self.national[1], int(self.atoms[atom, 0]) + self.base - low)
+        return found.end() + low - self.base if found else -1
+
+
+def areas_together(areas: Iterator[tuple[int, int]], size: int = 1 << 15) -> Iterator[list[tuple[int, int]]]:
+    """Areas in groups that cover about ``size`` characters, so that long texts need no more memory."""
+    group: list[tuple[int, int]] = []
+    for area in areas:
+        if group and area[1] - group[0][0] > size:
+            yield group
+            group = []
+        group.append(area)
+    if group:
+        yield group
 
 
 class SpanModel:
@@ -136,50 +238,59 @@ class SpanModel:
     def __init__(self) -> None:
         self.weights = np.zeros((len(FEATURES), len(KINDS)))
 
-    def candidates(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Atom borders, the (first, last) border of each candidate span, and its features."""
-        borders = [0, *(m.end() for m in ATOM.finditer(text))]
-        n = len(borders) - 1
-        ends = np.array([(i, j) for j in range(1, n + 1) for i in range(max(0, j - MAX_ATOMS), j)])
-        active = np.zeros((len(ends), len(FEATURES)))
-        for row, (i, j) in enumerate(ends):
-            active[row, features(text, borders[i], borders[j])] = 1
-        return borders, ends, active
-
-    def learn(self, text: str, gold: set[Span], rate: float) -> None:
+    def learn(self, spans: Candidates, gold: set[Span], rate: float) -> None:
         """One step up the likelihood of the true spans among all segmentations."""
-        borders, ends, active = self.candidates(text)
+        borders = np.append(spans.atoms[:, 0], spans.atoms[-1, 1]) + spans.base
+        starts, ends = np.searchsorted(borders, spans.first), np.searchsorted(borders, spans.last)
+        active = np.zeros((len(starts), len(FEATURES)))
+        rows = np.arange(len(starts))
+        active[rows, spans.main] = 1
+        active[:, 0] = 1
+        active[spans.edge > 0, FEATURES.index("sign at an edge")] = 1
         scores, n = active @ self.weights, len(borders) - 1
         total = np.logaddexp.reduce(scores, axis=1)
         ahead, behind = np.zeros(n + 1), np.zeros(n + 1)
-        spans = list(zip(ends.tolist(), total.tolist(), strict=True))
         for j in range(1, n + 1):
-            ahead[j] = np.logaddexp.reduce([ahead[j - 1], *(ahead[i] + s for (i, k), s in spans if k == j)])
+            into = ends == j
+            ahead[j] = np.logaddexp.reduce(np.append(ahead[starts[into]] + total[into], ahead[j - 1]))
         for i in range(n - 1, -1, -1):
-            behind[i] = np.logaddexp.reduce([behind[i + 1], *(behind[k] + s for (h, k), s in spans if h == i)])
-        likely = np.exp(ahead[ends[:, 0], None] + scores + behind[ends[:, 1], None] - ahead[n])
-        true = np.array([[(k, borders[i], borders[j]) in gold for k in KINDS] for i, j in ends], float)
+            out = starts == i
+            behind[i] = np.logaddexp.reduce(np.append(behind[ends[out]] + total[out], behind[i + 1]))
+        likely = np.exp(ahead[starts, None] + scores + behind[ends, None] - ahead[n])
+        true = np.zeros_like(likely)
+        for kind, start, end in gold:
+            true[(spans.first == start) & (spans.last == end), KINDS.index(kind)] = 1
         self.weights += rate * active.T @ (true - likely)
 
-    def decode(self, text: str) -> list[Span]:
-        """The best segmentation of a text."""
-        borders, ends, active = self.candidates(text)
-        scores = active @ self.weights
-        kinds, best = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
-        value, step = [0.0] * len(borders), [(-1, -1)] * len(borders)
-        row = 0
-        for j in range(1, len(borders)):
-            value[j], step[j] = value[j - 1], (j - 1, -1)
-            for i in range(max(0, j - MAX_ATOMS), j):
-                if value[i] + best[row] > value[j]:
-                    value[j], step[j] = value[i] + best[row], (i, kinds[row])
-                row += 1
-        found, j = [], len(borders) - 1
-        while j > 0:
-            i, kind = step[j]
-            if kind >= 0:
-                found.append((KINDS[kind], borders[i], borders[j]))
-            j = i
+    def scores(self) -> np.ndarray:
+        """Score of each kind for every look of a span, without and with a sign at an edge."""
+        looks = self.weights[0] + np.vstack([np.zeros(len(KINDS)), self.weights[1:]])
+        return np.stack([looks, looks + self.weights[FEATURES.index("sign at an edge")]], axis=1)
+
+    def decode(self, text: str, areas: list[tuple[int, int]]) -> list[Span]:
+        """The best segmentation of a text's areas."""
+        spans, scores = Candidates(text, areas), self.scores()
+        best = scores.max(axis=2)[spans.main, spans.edge]
+        # A span that scores no more than the text without it is never chosen.
+        some = np.flatnonzero(best > 0)
+        some = some[np.lexsort((spans.first[some], spans.last[some]))]
+        kinds = scores.argmax(axis=2)[spans.main[some], spans.edge[some]]
+        # The best value up to each border where it rises, and the span that ends there.
+        ends, values, chosen = [-1], [0.0], [(-1, -1)]
+        rows = zip(spans.first[some].tolist(), spans.last[some].tolist(), best[some].tolist(), strict=True)
+        for row, (start, end, score) in enumerate(rows):
+            before = bisect_right(ends, start) - 1
+            if values[before] + score > values[-1]:
+                if ends[-1] == end:
+                    for part in (ends, values, chosen):
+                        part.pop()
+                ends.append(end)
+                values.append(values[before] + score)
+                chosen.append((row, before))
+        found, (row, before) = [], chosen[-1]
+        while row >= 0:
+            found.append((KINDS[kinds[row]], int(spans.first[some[row]]), int(spans.last[some[row]])))
+            row, before = chosen[before]
         return found[::-1]
 
 
@@ -230,9 +341,10 @@ def model() -> SpanModel:
     """The span model, trained in a few seconds on generated examples, the same each time."""
     draw, trained = random.Random(5), SpanModel()
     examples = [example(draw) for _ in range(EXAMPLES)]
+    spans_of = [(Candidates(text, [(0, len(text))]), gold) for text, gold in examples]
     for step in range(PASSES):
-        for text, gold in examples:
-            trained.learn(text, gold, 0.5 / (1 + step))
+        for candidates, gold in spans_of:
+            trained.learn(candidates, gold, 0.5 / (1 + step))
     return trained
 
 
@@ -242,11 +354,9 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
     for seed in SEED.finditer(text):
         if seed.start() < end:
             continue
-        left = max(seed.start() - REACH, end, 0)
-        left += max((i + 1 for i, c in enumerate(text[left : seed.start()]) if c.isspace()), default=0)
-        right = seed.end()
-        while right < len(text) and right < seed.end() + REACH and not text[right].isspace():
-            right += 1
+        before = text[max(seed.start() - REACH, end, 0) : seed.start()]
+        left = seed.start() - (0 if not before or before[-1].isspace() else len(before.rsplit(None, 1)[-1]))
+        right = REST.match(text, seed.end(), seed.end() + REACH).end()
         if start >= 0 and left - end <= 1 and right - start < 4 * REACH:
             end = right
             continue
@@ -260,13 +370,19 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
 def find(text: str, weights: SpanModel) -> list[tuple[str, int, int, bool]]:
     """All spans of a whole text, by kind and start; the last field tells fixed from added ones."""
     fixed = fixed_spans(text)
-    taken = sorted((start, end) for _, start, end in fixed)
+    starts, ends = [], []  # of the stretches that fixed spans cover; overlapping ones are one
+    for start, end in sorted((start, end) for _, start, end in fixed):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     added = []
-    for start, end in regions(text):
-        for kind, a, b in weights.decode(text[start:end]):
-            at = np.searchsorted([e for _, e in taken], start + a, "right") if taken else 0
-            if at >= len(taken) or taken[at][0] >= start + b:
-                added.append((kind, start + a, start + b, False))
+    for areas in areas_together(regions(text)):
+        for kind, start, end in weights.decode(text, areas):
+            at = bisect_right(ends, start)
+            if at == len(ends) or starts[at] >= end:
+                added.append((kind, start, end, False))
     found = [(*span, True) for span in fixed] + added
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
