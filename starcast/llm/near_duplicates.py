@@ -295,17 +295,19 @@ def keep_one(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Different texts of one id are documents of their own: one keeps the id for the
     comparison, and the others get a hash in its place.
     """
-    named = docs.where("doc_id is not null")
-    texts = named.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
-    shared = texts.groupBy("_id").agg(F.min("_text").alias("_first"), F.max("_text").alias("_last"))
-    shared = written(shared.where("_first != _last"), "shared-ids")
-    other = F.xxhash64("text") != F.col("_first")
-    key = F.when(other, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id").cast("long"))
-    named = named.join(shared, F.col("doc_id") == F.col("_id"), "left").withColumn("_key", key).drop(*shared.columns)
-    found = classes(named.select(F.col("_key").alias("doc_id"), "text"), threshold)
-    others = found.where("class_id != doc_id").select(F.col("doc_id").alias("_other"))
-    kept = named.join(others, F.col("_key") == F.col("_other"), "left_anti").dropDuplicates(["_key"])
-    return kept.drop("_key").unionByName(docs.where("doc_id is null"))
+    # The rows travel whole, so no name of theirs can clash with those used here.
+    named = docs.where("doc_id is not null").select(
+        F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")
+    )
+    shared = named.groupBy("id").agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
+    shared = written(shared.where("first != last"), "shared-ids")
+    other = F.col("hash") != F.col("first")
+    key = F.when(other, F.xxhash64("id", "doc.text")).otherwise(F.col("id").cast("long"))
+    named = named.join(shared, "id", "left").select("doc", key.alias("key"))
+    found = classes(named.select(F.col("key").alias("doc_id"), "doc.text"), threshold)
+    others = found.where("class_id != doc_id").select(F.col("doc_id").alias("key"))
+    kept = named.join(others, "key", "left_anti").dropDuplicates(["key"])
+    return kept.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
