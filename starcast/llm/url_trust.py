@@ -3,8 +3,9 @@
 Hosts whose pages the rules mostly allow are trusted seeds, hosts whose pages
 they mostly block are blocked seeds.  Trust follows links forwards from the
 trusted seeds (personalised PageRank).  Distrust follows them backwards from the
-blocked ones, as a host that links to bad hosts is suspect.  A host that gets
-more distrust than trust has its remaining pages blocked.
+blocked ones, as a host that links to bad hosts is suspect, by the share of its links
+that lead there.  Every seed sends out the same amount, however many there are.  A
+host that gets more distrust than trust has its remaining pages blocked.
 """
 
 from __future__ import annotations
@@ -72,7 +73,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """``score`` of each host reached from the seeds (``host``, ``seed``: shares that sum to 1).
 
-    Scores shrink as hosts are added, and so does the change that still counts.
+    A host passes on the ``share`` of its score along each link.  Scores shrink as hosts
+    are added, and so does the change that still counts.
     Each step is written, so a lost executor costs one step at most.
     """
     hosts = links.select(F.explode(F.array("source", "target")).alias("host")).union(seeds.select("host"))
@@ -104,16 +106,14 @@ def host_verdicts(pages: DataFrame) -> DataFrame:
         F.count("*").alias("pages"), F.count_if(F.col("action") == "allow").alias("allow"), F.count_if(F.col("action") == "block").alias("block")
     )
     totals = written(totals, "hosts")
-    shares = links.groupBy("target").agg(F.sum("share").alias("total"))
-    backwards = links.join(shares, "target").select(
-        F.col("target").alias("source"), F.col("source").alias("target"), (F.col("share") / F.col("total")).alias("share")
-    )
+    # Read backwards, a link carries its share of the linking host's links, so a host is as bad as what it links to.
+    backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
     scores = []
     for action, name, edges in (("allow", "trust", links), ("block", "distrust", backwards)):
         chosen = totals.where(F.col(action) * 2 > F.col("pages"))
         n = chosen.count()
         seeds = chosen.select("host", F.lit(1.0 / max(n, 1)).alias("seed"))
-        scores.append(propagate(seeds, edges).withColumnRenamed("score", name))
+        scores.append(propagate(seeds, edges).select("host", (n * F.col("score")).alias(name)))
     both = reduce(lambda a, b: a.join(b, "host", "full"), scores).na.fill(0.0)
     return both.withColumn("blocked", CAUTION * F.col("distrust") > F.col("trust"))
 
