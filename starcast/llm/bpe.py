@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 BLOCK = 1024
 #: Distinct words a worker remembers before it starts afresh.
 REMEMBERED = 600_000
+#: Longer words hardly ever come back, and are not remembered.  So memory has a bound in bytes, too.
+LONGEST = 64
 #: Bytes of text for which ids are gathered at a time.
 DECODE_BLOCK = 1 << 16
 
@@ -138,7 +140,9 @@ class _Known(dict):
         self.encode = encode
 
     def __missing__(self, string: str) -> bytes:
-        ids = self[string] = self.encode(string)
+        ids = self.encode(string)
+        if len(string) <= LONGEST:
+            self[string] = ids
         return ids
 
 

@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import tiktoken
 
-from starcast.llm.bpe import byte_characters
+from starcast.llm.bpe import LONGEST, byte_characters
 
 #: Contractions, words, numbers and signs, each with the space before it; then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -68,6 +68,9 @@ class ByteTokenizer:
             head = parts[i][0] if i in parts else text
             ids = self.coder.encode_to_numpy(head, allowed_special="all").astype("<u4").tobytes() if head else b""
             out[i] = ids + b"".join([known[word] for word in parts[i][1:]]) if i in parts else ids
+        for word in new:
+            if len(word) > LONGEST:
+                del known[word]
         return out
 
 

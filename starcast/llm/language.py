@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.ngrams import BUCKETS, sums, trigrams
+from starcast.llm.ngrams import BUCKETS, sums, trigrams, weighted_sums
 from starcast.llm.text import slices
 
 UNKNOWN = "und"
@@ -136,7 +136,7 @@ def predict(model: LanguageModel, text: str | Column) -> Column:
         for texts in slices(pc.utf8_lower(column), 1 << 19):
             grams = trigrams(texts)
             n = np.maximum(sums(texts, (grams < BUCKETS).astype(np.int32)), 1)
-            margins[texts.first : texts.first + len(texts)] = sums(texts, model.weights[grams]) / n[:, None]
+            margins[texts.first : texts.first + len(texts)] = weighted_sums(texts, grams, model.weights) / n[:, None]
         names = np.array([*model.languages, UNKNOWN], object)
         best, score, close = np.full(len(column), len(model.languages)), np.zeros(len(column)), np.zeros(len(column), bool)
         if known.any():

@@ -29,3 +29,14 @@ def sums(texts: Texts, values: np.ndarray) -> np.ndarray:
     if filled.any():
         out[filled] = np.add.reduceat(values, texts.bounds[:-1][filled], axis=0)
     return out
+
+
+def weighted_sums(texts: Texts, grams: np.ndarray, weights: np.ndarray, piece: int = 1 << 19) -> np.ndarray:
+    """Per text, the sum of its trigrams' ``weights``, taken up piece by piece however long a text is."""
+    out = np.zeros((len(texts), *weights.shape[1:]))
+    for first in range(0, len(grams), piece):
+        values = weights[grams[first : first + piece]]
+        bounds = np.clip(texts.bounds - first, 0, len(values))
+        filled = np.diff(bounds) > 0
+        out[filled] += np.add.reduceat(values, bounds[:-1][filled], axis=0)
+    return out

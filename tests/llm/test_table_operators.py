@@ -57,6 +57,18 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.classes(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_class_stays_whatever_the_columns_are_called(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, text), (1, text), (2, text + " more"), (3, ""), (4, None), (None, text), (None, text)]
+    names = ("_id", "_key", "_other", "_text", "_first", "_last", "id", "key", "hash", "doc", "component", "class_id")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])
+    for table in (docs, docs.limit(0)):
+        kept = near_duplicates.keep_one(table)
+        assert kept.columns == docs.columns
+        found = sorted((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())
+        assert found == ([(0, text), (0, text), (1, text), (3, ""), (4, "")] if table is docs else [])
+
+
 def test_different_texts_of_one_id_are_both_kept(spark):
     a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(1, a), (1, b), (1, b), (2, c), (3, c + " end"), (3, a + " end"), (4, b)]
@@ -134,6 +146,39 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
     }
 
 
+def test_trust_and_distrust_share_a_scale(spark):
+    """Made-up hosts: one many trusted hosts link to, with one bad link, and one that mostly links to blocked ones."""
+    def link(*hosts):
+        return "".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+
+    def verdicts(n_trusted):
+        pages = [(f"http://t{i}.com/", link("liked.org") if i < 100 else "") for i in range(n_trusted)]
+        pages += [("http://liked.org/", link("bad.net", *[f"other{i}.org" for i in range(200)]))]
+        pages += [("http://farm.org/", link("bad.net", "worse.net", "t1.com")), ("http://bad.net/es/", ""), ("http://worse.net/fr/", "")]
+        table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+        found = url_trust.judge(table).where("host in ('liked.org', 'farm.org')")
+        return {r["host"]: (r["verdict"], round(r["trust"], 4), round(r["distrust"], 4)) for r in found.collect()}
+
+    few, many = verdicts(200), verdicts(2000)
+    assert few == many
+    assert (few["liked.org"][0], few["farm.org"][0]) == ("allow", "block")
+
+
+def test_scores_equal_plain_page_rank(spark):
+    random_, n = np.random.default_rng(4), 40
+    weight = random_.random((n, n)) * (random_.random((n, n)) < 0.1)
+    share = weight / np.maximum(weight.sum(axis=1, keepdims=True), 1e-9)
+    seed = np.where(np.arange(n) < 5, 0.2, 0.0)
+    plain = seed
+    for _ in range(300):
+        plain = 0.15 * seed + 0.85 * plain @ share
+    links = [(f"h{i}", f"h{j}", float(share[i, j])) for i, j in zip(*np.nonzero(share))]
+    seeds = spark.createDataFrame([(f"h{i}", 0.2) for i in range(5)], "host string, seed double")
+    found = url_trust.propagate(seeds, spark.createDataFrame(links, "source string, target string, share double"))
+    scores = {r["host"]: r["score"] for r in found.collect()}
+    assert all(abs(scores.get(f"h{i}", 0.0) - plain[i]) < 1e-6 for i in range(n))
+
+
 def test_trust_travels_on_among_very_many_hosts(spark):
     n = 900_000
     seeds = spark.range(n).select(F.concat(F.lit("seed"), "id").alias("host"), F.lit(1 / n).alias("seed"))
