@@ -6,7 +6,9 @@
    are compared a few at a time.  A pair is dropped as soon as the posterior
    probability that its similarity reaches the threshold is negligible.
 3. Candidates that hang together are compared exactly, by the Jaccard similarity
-   of their sets of word runs.
+   of their sets of word runs.  A large group in which few pairs are candidates, such
+   as a chain of texts that each resemble the next, is compared band by band instead,
+   so that the work follows its candidates and not the square of its size.
 
 Pairs exist only inside a task, as matrices.  What leaves it is one row per
 document: its number of links and the smallest document it hangs together with.
@@ -40,6 +42,8 @@ BLOCK, BLOCK_BYTES = 1024, 4 << 20
 SHARED = 4096
 #: Pairs compared at a time.
 PAIRS = 1 << 20
+#: A group of several blocks is compared whole if at least this share of its pairs are candidates.
+DENSE = 0.1
 
 
 def word_runs(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,6 +80,12 @@ def minhashes(owner: np.ndarray, runs: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """A key of each band of each row of MinHash values."""
+    place = np.int64(1) << np.arange(0, 8 * ROWS, 8)
+    return (values.reshape(-1, BANDS, ROWS) * place).sum(axis=2) + (np.arange(BANDS) << (8 * ROWS))
+
+
 def signatures(text: str | Column) -> Column:
     """Copy key (null without words), MinHash bytes and band keys of whole texts.
 
@@ -90,8 +100,7 @@ def signatures(text: str | Column) -> Column:
             has = np.bincount(owner, minlength=len(texts)) > 0
             keys += [k.tobytes() if h else None for k, h in zip(whole, has, strict=True)]
             values += [v.tobytes() for v in found]
-            place = np.int64(1) << np.arange(0, 8 * ROWS, 8)
-            bands.append((found.reshape(-1, BANDS, ROWS) * place).sum(axis=2) + (np.arange(BANDS) << (8 * ROWS)))
+            bands.append(band_keys(found))
         flat = np.concatenate(bands).ravel() if bands else np.zeros(0, np.int64)
         ends = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS)
         return pa.StructArray.from_arrays(
@@ -176,8 +185,21 @@ def _blocked(rows: DataFrame, key: str, blocks: Column, tasks: int) -> DataFrame
     ).drop("blocks", "other")
 
 
+def unseen(keys: np.ndarray, band: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that share no band before ``band``, the one of their row; each pair has one such band."""
+    at = band[a] >> (8 * ROWS)
+    for k in range(int(at.max(initial=0))):
+        stay = (at <= k) | (keys[a, k] != keys[b, k])
+        a, b, at = a[stay], b[stay], at[stay]
+    return a, b
+
+
 def candidate_links(texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Links (``a``, ``b``) that connect all texts whose similarity may reach the threshold."""
+    """Links (``a``, ``b``) that connect all texts whose similarity may reach the threshold.
+
+    A text has a row for each ``band`` that brings up new candidates for it, with the
+    number of candidate ``pairs`` counted there.  Each pair is counted once in all.
+    """
     fewest = fewest_matches(threshold, tolerance)
     keys = texts.select("doc_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
@@ -187,17 +209,25 @@ def candidate_links(texts: DataFrame, threshold: float, tolerance: float) -> Dat
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("band")
+        band, own = table.column("band").to_numpy(), table.column("own").to_numpy()
+        across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
         ids, row = np.unique(table.column("doc_id").to_numpy(), return_inverse=True)
         values = np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
-        found = [surviving(values, a, b, fewest) for a, b in pairs_within(table.column("band").to_numpy())]
+        keys = band_keys(values)
+        found = []
+        for a, b in pairs_within(band):
+            if across:
+                apart = own[a] != own[b]
+                a, b = a[apart], b[apart]
+            found.append(unseen(keys, band, *surviving(values, a, b, fewest)))
         a, b = (np.concatenate(x) for x in zip(*found, strict=True))
         label = hang_together(len(ids), row[a], row[b])
-        linked = label != np.arange(len(ids))
-        return pa.table({"a": ids[linked], "b": ids[label[linked]]})
+        pairs = np.bincount(a, minlength=len(row))
+        has = np.flatnonzero(pairs + np.bincount(b, minlength=len(row)))
+        return pa.table({"a": ids[row[has]], "b": ids[label[row[has]]], "band": band[has], "pairs": pairs[has]})
 
-    return rows.select("task", "low", "high", "band", "doc_id", "values").groupBy("task", "low", "high").applyInArrow(
-        compare, "a long, b long"
-    )
+    rows = rows.select("task", "low", "high", "band", "doc_id", "own", "values")
+    return rows.groupBy("task", "low", "high").applyInArrow(compare, "a long, b long, band long, pairs long")
 
 
 def common_runs(sets: list[np.ndarray]) -> np.ndarray:
@@ -218,25 +248,55 @@ def common_runs(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def exact_links(docs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Links of each text within its candidate group: their number, and the smallest text they lead to."""
+def dealt(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
+    """The texts of each group of ``key``, dealt to tasks by their number and bytes (``n`` and ``bytes`` of ``sizes``)."""
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    rows = _blocked(rows.join(sizes.select(key, "n", "bytes"), key), key, _blocks(), total // BLOCK_BYTES + 1)
+    return rows.withColumnRenamed(key, "group")
+
+
+def _blocks() -> Column:
+    return F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
+
+
+def _sizes(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"), *more)
+
+
+def to_compare(docs: DataFrame, texts: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts with candidates, dealt to tasks: those compared by whole groups, and those compared by bands."""
+    pairs = found.groupBy("a").agg(F.sum("pairs").alias("pairs"))
+    groups = components(found.select("a", "b")).join(pairs, F.col("node") == F.col("a"))
     # The same kind of join at every size: a broadcast would only do for small corpora.
     groups = groups.hint("merge")
-    rows = docs.join(groups, docs["doc_id"] == groups["node"]).select("doc_id", "component", "text")
+    rows = docs.join(groups, docs["doc_id"] == groups["node"]).select("doc_id", "component", "pairs", "text")
     rows = written(rows.dropDuplicates(["doc_id"]), "candidates")
-    sizes = rows.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("bytes") / BLOCK_BYTES), F.lit(1))
-    rows = _blocked(rows.join(sizes, "component"), "component", blocks, total // BLOCK_BYTES + 1)
+    few = (_blocks() > 1) & (F.col("pairs") < DENSE / 2 * F.col("n") * F.col("n"))
+    sizes = written(_sizes(rows, "component", F.sum("pairs").alias("pairs")).withColumn("few", few), "group-sizes")
+    rows = rows.drop("pairs")
+    whole = dealt(rows, "component", sizes.where("not few"))
+    # A text goes only to bands that bring up new candidates for it.
+    chained = rows.join(sizes.where("few").select("component"), "component", "left_semi")
+    chained = chained.join(found.select(F.col("a").alias("doc_id"), "band").distinct(), "doc_id")
+    chained = written(chained.join(texts.select("doc_id", "values"), "doc_id").drop("component"), "chained")
+    return whole, dealt(chained, "band", _sizes(chained, "band"))
+
+
+def exact_links(docs: DataFrame, texts: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Links of each text within its candidate group: their number, and the smallest text they lead to."""
 
     def verify(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("component", "ascending"), ("doc_id", "ascending")])
-        ids, group, own = (table.column(c).to_numpy() for c in ("doc_id", "component", "own"))
+        table = table.sort_by([("group", "ascending"), ("doc_id", "ascending")])
+        ids, group, own = (table.column(c).to_numpy() for c in ("doc_id", "group", "own"))
         across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
+        keys = None
+        if "values" in table.column_names:
+            values = np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint8)
+            keys = band_keys(values.reshape(-1, BANDS * ROWS))
         sets: list[np.ndarray] = []
-        for texts in slices(pc.utf8_lower(table.column("text").combine_chunks())):
-            owner, runs, _ = word_runs(texts, spans(texts, NOT_ALNUM))
-            sets += [np.unique(s) for s in np.split(runs, np.searchsorted(owner, np.arange(1, len(texts))))]
+        for part in slices(pc.utf8_lower(table.column("text").combine_chunks())):
+            owner, runs, _ = word_runs(part, spans(part, NOT_ALNUM))
+            sets += [np.unique(s) for s in np.split(runs, np.searchsorted(owner, np.arange(1, len(part))))]
         links, root = np.zeros(len(ids), np.int64), ids.copy()
         for part in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(group)) + 1):
             size = np.array([len(sets[i]) for i in part])
@@ -246,14 +306,18 @@ def exact_links(docs: DataFrame, groups: DataFrame, threshold: float) -> DataFra
             np.fill_diagonal(near, False)
             if across:
                 near &= own[part][:, None] != own[part]
-            links[part] = near.sum(axis=1)
-            root[part] = ids[part][hang_together(len(part), *np.nonzero(near))]
+            a, b = np.nonzero(near)
+            if keys is not None:
+                a, b = unseen(keys[part], group[part], a, b)
+            links[part] = np.bincount(a, minlength=len(part))
+            root[part] = ids[part][hang_together(len(part), a, b)]
         linked = links > 0
         return pa.table({"doc_id": ids[linked], "root": root[linked], "links": links[linked]})
 
-    return rows.select("task", "low", "high", "component", "doc_id", "own", "text").groupBy("task", "low", "high").applyInArrow(
-        verify, "doc_id long, root long, links long"
-    )
+    whole, by_band = to_compare(docs, texts, found)
+    columns, result = ["task", "low", "high", "group", "doc_id", "own", "text"], "doc_id long, root long, links long"
+    by_group = whole.select(columns).groupBy("task", "low", "high").applyInArrow(verify, result)
+    return by_group.union(by_band.select(*columns, "values").groupBy("task", "low", "high").applyInArrow(verify, result))
 
 
 def classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
@@ -274,8 +338,8 @@ def classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TO
     copies = written(copies, "copies")
     texts = signed.join(copies.select(F.col("copy_of").alias("doc_id"), "copy"), ["doc_id", "copy"], "left_semi")
     texts = written(texts.dropDuplicates(["doc_id"]), "texts")
-    groups = components(candidate_links(texts, threshold, tolerance))
-    links = written(exact_links(docs, groups, threshold), "near-links")
+    found = written(candidate_links(texts, threshold, tolerance), "candidate-links")
+    links = written(exact_links(docs, texts, found, threshold), "near-links")
     joined = components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
     near = joined.join(counted, joined["node"] == counted["doc_id"]).select(F.col("node").alias("copy_of"), "component", "n_links")

@@ -84,6 +84,33 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 49)}
 
 
+def chain(n, step):
+    """Texts of 100 words that each begin ``step`` words after the one before."""
+    words = [f"word{i}" for i in range(step * n + 100)]
+    return [(i, " ".join(words[step * i : step * i + 100])) for i in range(n)]
+
+
+def test_chains_are_compared_in_proportion_to_their_length(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    sent = []
+    for n in (80, 160):
+        docs = spark.createDataFrame(chain(n, 10), "doc_id long, text string")
+        found = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in near_duplicates.classes(docs).collect()}
+        assert found == {i: (0, 1 if i in (0, n - 1) else 2) for i in range(n)}
+        texts = docs.select("doc_id", near_duplicates.signatures("text").alias("s")).select("doc_id", "s.*")
+        links = near_duplicates.candidate_links(texts, near_duplicates.THRESHOLD, near_duplicates.TOLERANCE)
+        whole, by_band = near_duplicates.to_compare(docs, texts, links)
+        assert whole.count() == 0
+        sent.append(by_band.count())
+    assert sent[1] < 2.3 * sent[0]
+
+
+def test_a_chain_of_texts_below_the_threshold_has_no_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    docs = spark.createDataFrame(chain(80, 11), "doc_id long, text string")
+    assert {(r["class_id"] - r["doc_id"], r["n_links"]) for r in near_duplicates.classes(docs).collect()} == {(0, 0)}
+
+
 def test_vector_search_matches_brute_force(spark):
     random = np.random.default_rng(8)
     vectors = random.integers(-9, 9, (700, 12))
