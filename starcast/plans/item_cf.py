@@ -19,6 +19,7 @@ from starcast.operators import ratings as rt
 from starcast.operators import tuning
 from starcast.sources import predictions as pio
 from starcast.sources import tables
+from starcast.sources.profiles import business_places
 
 PAIR = nb.PAIR
 
@@ -78,6 +79,15 @@ def rmse_by_route(spark: SparkSession, folder: str) -> DataFrame:
     return ev.rmse_by_route(routed, pairs).select("route", "n", "rmse")
 
 
+def errors_by_place(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the item-based job errs: its error by state, city and route, with all subtotals."""
+    index, pairs = _inputs(spark, folder)
+    labels = ev.validation_labels(pairs).select(*PAIR, "label")
+    scored = nb.predict_with_routes(pairs, index, nb.ITEM_CF).join(labels, PAIR)
+    places = business_places(tables.business_profiles(spark, folder))
+    return ev.error_breakdown(scored.join(places, "business_id", "left"))
+
+
 def known_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     index, pairs = _inputs(spark, folder)
     return nb.known_business_pairs(pairs, index)
@@ -296,6 +306,23 @@ SELECT route, count(*) AS n, sqrt(avg((prediction - label) ^ 2)) AS rmse
 FROM pred JOIN lab USING (user_id, business_id) GROUP BY route
 """
 
+ERRORS_BY_PLACE_SQL = _ITEM + """
+, place AS (
+  SELECT DISTINCT business_id, state, city FROM business_profiles b
+  WHERE loaded_at = (SELECT max(loaded_at) FROM business_profiles l WHERE l.business_id = b.business_id)
+),
+cases AS (
+  SELECT state, city, route, prediction - label AS error
+  FROM pred JOIN lab USING (user_id, business_id) LEFT JOIN place USING (business_id)
+)
+SELECT CASE WHEN grouping(state) = 1 THEN 'all' WHEN grouping(city) = 1 THEN 'state' ELSE 'city' END AS place,
+       grouping(route) = 0 AS by_route, state, city, route, count(*) AS n,
+       sqrt(avg(error ^ 2)) AS rmse, avg(error) AS mean_error,
+       sum(error ^ 2) / (SELECT sum(error ^ 2) FROM cases) AS error_share
+FROM cases
+GROUP BY GROUPING SETS ((), (route), (state), (state, route), (state, city), (state, city, route))
+"""
+
 PREDICTION_ERRORS_SQL = _ITEM + """
 SELECT h.line_id, h.user_id, h.business_id, h.stars, pred.prediction,
        abs(pred.prediction - h.stars) AS abs_error

@@ -31,3 +31,8 @@ def current_user_profiles(user_profiles: DataFrame) -> DataFrame:
 def current_business_profiles(business_profiles: DataFrame) -> DataFrame:
     """business_id, name, stars, review_count, is_open, loaded_at of the latest snapshot."""
     return _latest(business_profiles, "business_id", BUSINESS_COLUMNS)
+
+
+def business_places(business_profiles: DataFrame) -> DataFrame:
+    """business_id, state and city of the latest snapshot."""
+    return _latest(business_profiles, "business_id", ["state", "city"]).drop("loaded_at")

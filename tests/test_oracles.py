@@ -47,6 +47,7 @@ CASES = [
     (item_cf.item_cf_exclude_self, item_cf.ITEM_CF_EXCLUDE_SELF_SQL),
     (item_cf.item_cf_rmse, item_cf.ITEM_CF_RMSE_SQL),
     (item_cf.rmse_by_route, item_cf.RMSE_BY_ROUTE_SQL),
+    (item_cf.errors_by_place, item_cf.ERRORS_BY_PLACE_SQL),
     (item_cf.prediction_errors, item_cf.PREDICTION_ERRORS_SQL),
     (item_cf.cold_start_fill, item_cf.COLD_START_FILL_SQL),
     (item_cf.route_counts, item_cf.ROUTE_COUNTS_SQL),
