@@ -6,12 +6,15 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import chat, components, near_duplicates, url_trust, vector_search
 
 
-def test_components_of_paths_stars_and_loops(spark):
+@pytest.mark.parametrize("share", [4, 1000])
+def test_components_of_paths_stars_and_loops(spark, monkeypatch, share):
+    monkeypatch.setattr(components, "SHARE", share)
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (7, 3)]
     found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["node"]: r["component"] for r in found} == dict.fromkeys(range(41), 0) | dict.fromkeys(range(100, 160), 100)
