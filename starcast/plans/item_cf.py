@@ -118,23 +118,23 @@ def neighbor_weights_hybrid(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbor_weight_case_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many candidate weights fall in each case, and how many are positive."""
-    weights = neighbor_weights_item(spark, folder)
-    return weights.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("n_weights"),
-        F.count(F.when(F.col("weight") > 0, 1)).alias("n_positive"),
-    )
+    index, pairs = _inputs(spark, folder)
+    return nb.weight_case_counts(nb.warm_pairs(pairs, index), index, nb.ITEM_CF)
 
 
 def top_neighbors_50(spark: SparkSession, folder: str) -> DataFrame:
-    return nb.top_neighbors(neighbor_weights_item(spark, folder), 50)
+    index, pairs = _inputs(spark, folder)
+    return nb.top_neighbors(nb.warm_pairs(pairs, index), index, nb.ITEM_CF)
 
 
 def top_neighbors_25(spark: SparkSession, folder: str) -> DataFrame:
-    return nb.top_neighbors(neighbor_weights_hybrid(spark, folder), 25)
+    index, pairs = _inputs(spark, folder)
+    return nb.top_neighbors(nb.warm_pairs(pairs, index), index, nb.HYBRID_CF)
 
 
 def weighted_rating_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return nb.weighted_rating_scores(top_neighbors_50(spark, folder))
+    index, pairs = _inputs(spark, folder)
+    return nb.warm_scores(nb.warm_pairs(pairs, index), index, nb.ITEM_CF)
 
 
 def validation_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from starcast.plans import item_cf, ratings
 from tests.conftest import table_folder
 
@@ -28,6 +30,14 @@ def test_top_k_uses_group_limit(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_candidates_and_co_ratings_are_shuffled_without_ids(spark):
+    """They outnumber the ratings many times, so only short codes of their ids travel."""
+    plan = _plan(item_cf.top_neighbors_50(spark, table_folder("sf0.001")))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any(k.startswith("pair#") for k in keys)
+    assert not any("neighbor_id#" in k for k in keys)
+
+
 def test_hot_user_self_join_is_split(spark):
     """One user holding a third of all ratings: the co-rating join is skew-split."""
     import random
