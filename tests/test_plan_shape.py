@@ -38,6 +38,28 @@ def test_candidates_and_co_ratings_are_shuffled_without_ids(spark):
     assert not any("neighbor_id#" in k for k in keys)
 
 
+def test_co_ratings_meet_at_the_business_with_fewer_raters(spark):
+    """They are shuffled once, before any sum, and never by the two ids of a pair."""
+    for query in (ratings.pair_moments, ratings.pearson_similarity_all, ratings.default_vote_similarity):
+        keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", _plan(query(spark, table_folder("sf0.001"))))
+        assert any(k.startswith("rarer_code#") for k in keys)
+        assert not any("business_id#" in k and "neighbor_id#" in k for k in keys)
+
+
+def test_co_raters_are_counted_after_the_shuffle(spark):
+    plan = _plan(ratings.co_rater_counts(spark, table_folder("sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\(business_id#\d+, neighbor_id#\d+, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_codes_do_not_depend_on_partitions(spark):
+    from starcast.operators import similarity as sim
+
+    rows = spark.range(5000).selectExpr("cast(id as string) as name")
+    codes = [{r.name: r.code for r in sim.with_codes(rows.repartition(n), "name").collect()} for n in (1, 7)]
+    assert codes[0] == codes[1]
+    assert len(set(codes[0].values())) == 5000
+
+
 def test_hot_user_self_join_is_split(spark):
     """One user holding a third of all ratings: the co-rating join is skew-split."""
     import random
