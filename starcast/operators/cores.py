@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.similarity import with_codes
+
 
 def _justified(edges: DataFrame, bounds: DataFrame, by: str, other: str) -> DataFrame:
     """For each ``by``, the largest h such that h of its ratings have a bound of h or more on the ``other`` side.
@@ -30,19 +32,24 @@ def rating_cores(latest: DataFrame) -> DataFrame:
     """``user_id``, ``business_id``, ``stars`` and ``core``: the largest k whose k-core has the rating.
 
     Each round is check-pointed.  Rounds are few where ratings are dense; a chain of
-    users and businesses with two ratings each takes as many as it is long.
+    users and businesses with two ratings each takes as many as it is long.  Every round
+    shuffles all ratings, so numbers stand for the ids until the end.
     """
-    ratings = latest.select("user_id", "business_id", "stars")
-    edges = ratings.select("user_id", "business_id").checkpoint(eager=True)
-    businesses = edges.groupBy("business_id").agg(F.count(F.lit(1)).alias("bound")).checkpoint(eager=True)
+    ratings = latest.select("user_id", "business_id", "stars").checkpoint(eager=True)
+    users, businesses = (
+        with_codes(ratings.select(key).distinct(), key).withColumnRenamed("code", side).checkpoint(eager=True)
+        for key, side in (("user_id", "u"), ("business_id", "b"))
+    )
+    edges = ratings.join(users, "user_id").join(businesses, "business_id").select("u", "b").checkpoint(eager=True)
+    b_bounds = edges.groupBy("b").agg(F.count(F.lit(1)).alias("bound")).checkpoint(eager=True)
     total = None
     while True:
-        users = _justified(edges, businesses, "user_id", "business_id").checkpoint(eager=True)
-        businesses = _justified(edges, users, "business_id", "user_id").checkpoint(eager=True)
+        u_bounds = _justified(edges, b_bounds, "u", "b").checkpoint(eager=True)
+        b_bounds = _justified(edges, u_bounds, "b", "u").checkpoint(eager=True)
         # Bounds only fall, so an equal sum means equal bounds.
-        before, total = total, businesses.agg(F.sum("bound")).first()[0]
+        before, total = total, b_bounds.agg(F.sum("bound")).first()[0]
         if total == before:
             break
-    both = ratings.join(users.withColumnRenamed("bound", "u_core"), "user_id")
-    both = both.join(businesses.withColumnRenamed("bound", "b_core"), "business_id")
+    both = ratings.join(users.join(u_bounds.withColumnRenamed("bound", "u_core"), "u"), "user_id")
+    both = both.join(businesses.join(b_bounds.withColumnRenamed("bound", "b_core"), "b"), "business_id")
     return both.select("user_id", "business_id", "stars", F.least("u_core", "b_core").cast("int").alias("core"))

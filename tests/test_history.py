@@ -50,3 +50,22 @@ def test_later_rows_change_no_feature(spark):
     reviews, users, businesses = (p.where(F.col("loaded_at") < cut) for p in parts)
     early = history.features_as_of(features.rt.training_ratings(reviews), users, businesses)
     assert set(whole.join(ids, "review_id").select(early.columns).collect()) == set(early.collect())
+
+
+def test_core_rounds_shuffle_numbers_instead_of_ids(spark, monkeypatch):
+    """Every round moves all ratings, and ids are several times as long."""
+    from starcast.operators import cores
+
+    justified, types = cores._justified, set()
+
+    def watched(edges, bounds, by, other):
+        types.update(kind for _, kind in edges.dtypes)
+        return justified(edges, bounds, by, other)
+
+    monkeypatch.setattr(cores, "_justified", watched)
+    rows = [("u1", "b1", 5.0), ("u1", "b2", 4.0), ("u2", "b1", 3.0), ("u2", "b2", 2.0), ("u3", "b1", 1.0)]
+    found = cores.rating_cores(spark.createDataFrame(rows, "user_id string, business_id string, stars double"))
+    assert {(r.user_id, r.business_id): r.core for r in found.collect()} == {
+        ("u1", "b1"): 2, ("u1", "b2"): 2, ("u2", "b1"): 2, ("u2", "b2"): 2, ("u3", "b1"): 1
+    }
+    assert types == {"bigint"}
