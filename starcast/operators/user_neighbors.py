@@ -99,12 +99,15 @@ def _best(near: DataFrame, k: int) -> DataFrame:
 
 
 def _rated(index: nb.RatingIndex) -> DataFrame:
-    """R with the ``code`` of the business, the rater's mean and its ``place`` by id among the business's raters."""
+    """R with the ``code`` of the business, the rater's mean and its ``place`` by id among the business's raters.
+
+    It is read in many places and therefore check-pointed: the driver would else hold its plan many times.
+    """
     means = index.user_stats.select("user_id", F.col("n_values").alias("v_cnt"), F.col("total").alias("v_total"))
     codes = sim.with_codes(index.business_stats.select("business_id"), "business_id")
     place = F.row_number().over(Window.partitionBy("business_id").orderBy("user_id"))
     rated = index.latest.select(*PAIR, "stars").join(means, "user_id").join(codes, "business_id")
-    return index.hold(rated.withColumn("place", place))
+    return rated.withColumn("place", place).checkpoint(eager=True)
 
 
 def _nearest(warm: DataFrame, rated: DataFrame, index: nb.RatingIndex, k: int) -> tuple[DataFrame, DataFrame]:
